@@ -135,3 +135,38 @@ def duplicate_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.sales_column_profile(t.sales(spark, tables_dir))
+
+
+def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row and column of the stored sales table."""
+    return t.sales(spark, tables_dir).select(*t.SALES_COLUMNS)
+
+
+def materialize_model(spark: SparkSession, tables_dir: str, database: str | None = None, description: str | None = None) -> DataFrame:
+    """Store target attainment as ``vendas_agregadas`` with a description and read it back."""
+    from salesmart.plans.flow import DEFAULT_DESCRIPTION, RESULT_TABLE
+    from salesmart.plans.store import store_table
+
+    result = revenue.target_attainment(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
+    return store_table(result, RESULT_TABLE, DEFAULT_DESCRIPTION if description is None else description, database)
+
+
+def sql_model(spark: SparkSession, tables_dir: str, sql: str) -> DataFrame:
+    """Rows of a SELECT text over the stored sales and targets, seen as raw_vendas and raw_metas."""
+    from salesmart.plans.models import sql_model as run
+
+    return run(spark, sql, {"raw_vendas": t.sales(spark, tables_dir), "raw_metas": t.targets(spark, tables_dir)})
+
+
+def file_reupload_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files stored more than once under different names with identical content."""
+    from salesmart.operators.landing_csv import reuploaded_files
+
+    return reuploaded_files(t.landing_lines(spark, tables_dir))
+
+
+def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each stored landing file's header differs from the declared columns."""
+    from salesmart.operators.landing_csv import header_drift
+
+    return header_drift(t.landing_lines(spark, tables_dir))

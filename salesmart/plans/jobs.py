@@ -170,3 +170,50 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.operators.landing_csv import header_drift
 
     return header_drift(t.landing_lines(spark, tables_dir))
+
+
+def parse_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.replies import parse_replies as run
+
+    return run(t.replies(spark, tables_dir))
+
+
+def reject_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.replies import reject_replies as run
+
+    return run(t.replies(spark, tables_dir))
+
+
+def reply_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.replies import reply_outcomes_by_day as run
+
+    return run(t.replies(spark, tables_dir))
+
+
+def guard_model_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.replies import guard_model_sql as run
+
+    return run(t.replies(spark, tables_dir))
+
+
+def latest_accepted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.replies import latest_accepted_model as run
+
+    return run(t.requests(spark, tables_dir), t.replies(spark, tables_dir))
+
+
+def repeated_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.replies import repeated_requirements as run
+
+    return run(t.requests(spark, tables_dir))
+
+
+def raw_table_schemas(spark: SparkSession, tables_dir: str) -> dict:
+    """Stored schemas of the tables a model may read, under their model names."""
+    return {"raw_vendas": t.sales(spark, tables_dir).schema, "raw_metas": t.targets(spark, tables_dir).schema}
+
+
+def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.prompts import build_prompts as run
+
+    return run(t.requests(spark, tables_dir), raw_table_schemas(spark, tables_dir))

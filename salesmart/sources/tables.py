@@ -62,3 +62,7 @@ def replies(spark: SparkSession, folder: str) -> DataFrame:
 def stored_table(spark: SparkSession, name: str) -> DataFrame:
     """Every row and column of a catalog table or view, in no set order."""
     return spark.table(name)
+
+
+# Reference SQL of the table scan: every row and column of the stored sales.
+TABLE_SCAN_SQL = "SELECT id, data, produto, quantidade, preco_unitario, arquivo, recebido_em FROM vendas"

@@ -217,3 +217,33 @@ def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.operators.prompts import build_prompts as run
 
     return run(t.requests(spark, tables_dir), raw_table_schemas(spark, tables_dir))
+
+
+def upsert_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.targets import upsert_targets as run
+
+    return run(t.targets(spark, tables_dir), t.target_changes(spark, tables_dir))
+
+
+def target_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.targets import target_history as run
+
+    return run(t.target_changes(spark, tables_dir))
+
+
+def attainment_after_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.targets import attainment_after_upserts as run
+
+    return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir), t.target_changes(spark, tables_dir))
+
+
+def key_variant_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.keys import key_variant_matches as run
+
+    return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
+
+
+def normalized_key_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.keys import normalized_key_attainment as run
+
+    return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))

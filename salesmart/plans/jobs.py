@@ -247,3 +247,33 @@ def normalized_key_attainment(spark: SparkSession, tables_dir: str) -> DataFrame
     from salesmart.operators.keys import normalized_key_attainment as run
 
     return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
+
+
+def approx_distinct_products_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.sketches import approx_distinct_products_by_day as run
+
+    return run(t.sales(spark, tables_dir))
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.sketches import approx_line_revenue_quantiles as run
+
+    return run(t.sales(spark, tables_dir))
+
+
+def frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from salesmart.operators.sketches import frequent_products as run
+
+    return run(t.sales(spark, tables_dir))
+
+
+def stratified_sales_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """About one percent of each product's rows; the Parquet file and row index seed each row's draw."""
+    from pyspark.sql import functions as F
+
+    from salesmart.operators.sketches import stratified_sample
+
+    sales = t.sales(spark, tables_dir).select(
+        *t.SALES_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    return stratified_sample(sales, seed=seed, row_key=["_file", "_row"])

@@ -12,3 +12,11 @@ no built-in equivalent.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the library's UDF code with each task, so Python workers run it
+# without the package being installed or on their import path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

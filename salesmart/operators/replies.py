@@ -134,6 +134,10 @@ SELECT CAST(timezone('UTC', recebido_em) AS DATE) AS dia, ({_OUTCOME_SQL}) AS de
 FROM respostas GROUP BY 1, 2
 """
 
+DISTINCT_REPLY_OUTCOMES_SQL = f"""
+SELECT DISTINCT request_id, tentativa, ({_OUTCOME_SQL}) AS desfecho FROM respostas
+"""
+
 REPEATED_REQUIREMENTS_SQL = """
 SELECT requisito, COUNT(*) AS pedidos, list_sort(list(request_id)) AS request_ids
 FROM requisitos WHERE requisito IS NOT NULL GROUP BY requisito HAVING COUNT(*) >= 2

@@ -2,7 +2,9 @@
 
 A landing folder holds ``vendas/<day>/<file>.csv`` and ``metas/<day>/<file>.csv``.
 Whole-file loads replace the raw table and list the refused files; line-by-line
-loads append the passing lines and quarantine the rest.
+loads append the passing lines and quarantine the rest.  The typed lines are
+persisted for the duration of one load so the two outputs share one parse;
+lost cached blocks are recomputed from the files.
 """
 
 from __future__ import annotations
@@ -35,17 +37,27 @@ def ingest_sales(spark: SparkSession, landing_root: str, database: str | None =
     ``<table>_arquivos_recusados`` with its first failing line and reason.
     If the load itself fails the previous table is kept.
     """
-    loaded, failed = lc.load_sales_lines(read_lines(spark, landing_root, "vendas"))
-    stored = store_table(loaded, table, "Vendas carregadas dos arquivos CSV de entrada", database)
-    rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
+    lines = read_lines(spark, landing_root, "vendas")
+    checked = lc.check_sales_lines(lines).persist()
+    try:
+        loaded, failed = lc.load_whole_files(checked, lines, lc.SALES_COLUMNS, lc.SALES_OUTPUT)
+        rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
+        stored = store_table(loaded, table, "Vendas carregadas dos arquivos CSV de entrada", database)
+    finally:
+        checked.unpersist()
     return LoadResult(stored, rejected)
 
 
 def ingest_targets(spark: SparkSession, landing_root: str, database: str | None = None, table: str = TARGETS_TABLE) -> LoadResult:
     """Replace ``table`` with the target files that hold no bad value (see :func:`ingest_sales`)."""
-    loaded, failed = lc.load_target_lines(read_lines(spark, landing_root, "metas"))
-    stored = store_table(loaded, table, "Metas de receita carregadas dos arquivos CSV de entrada", database)
-    rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de metas recusados e o motivo", database)
+    lines = read_lines(spark, landing_root, "metas")
+    checked = lc.check_target_lines(lines).persist()
+    try:
+        loaded, failed = lc.load_whole_files(checked, lines, lc.TARGET_COLUMNS, lc.TARGET_OUTPUT)
+        rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de metas recusados e o motivo", database)
+        stored = store_table(loaded, table, "Metas de receita carregadas dos arquivos CSV de entrada", database)
+    finally:
+        checked.unpersist()
     return LoadResult(stored, rejected)
 
 
@@ -54,8 +66,12 @@ def quarantine_sales(
     quarantine: str = "quarentena_vendas",
 ) -> LoadResult:
     """Append the passing sales lines to ``table``; append failing lines, with reason, to ``quarantine``."""
-    passing, failing = lc.quarantine_sales_lines(read_lines(spark, landing_root, "vendas"))
-    return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
+    checked = lc.check_sales_lines(read_lines(spark, landing_root, "vendas")).persist()
+    try:
+        passing, failing = lc.split_passing(checked, lc.SALES_OUTPUT)
+        return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
+    finally:
+        checked.unpersist()
 
 
 def quarantine_targets(
@@ -63,8 +79,12 @@ def quarantine_targets(
     quarantine: str = "quarentena_metas",
 ) -> LoadResult:
     """Append the passing target lines to ``table``; append failing lines to ``quarantine``."""
-    passing, failing = lc.quarantine_target_lines(read_lines(spark, landing_root, "metas"))
-    return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
+    checked = lc.check_target_lines(read_lines(spark, landing_root, "metas")).persist()
+    try:
+        passing, failing = lc.split_passing(checked, lc.TARGET_OUTPUT)
+        return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
+    finally:
+        checked.unpersist()
 
 
 def infer_csv_types(spark: SparkSession, landing_root: str) -> DataFrame:

@@ -277,3 +277,10 @@ def stratified_sales_sample(spark: SparkSession, tables_dir: str, seed: int = 42
         *t.SALES_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     return stratified_sample(sales, seed=seed, row_key=["_file", "_row"])
+
+
+def revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per sales channel over the stored landing lines of sales files that load whole."""
+    from salesmart.operators.landing_csv import revenue_by_channel as run
+
+    return run(t.landing_lines(spark, tables_dir))

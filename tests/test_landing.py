@@ -15,7 +15,7 @@ from salesmart.operators import landing_csv as lc
 from salesmart.plans import ingest
 from salesmart.plans.store import table_description
 from salesmart.sources import tables as t
-from salesmart.sources.landing import read_lines
+from salesmart.sources.landing import read_csv_inferred, read_lines
 from tests.conftest import assert_matches_sql, rows_equal
 
 INT = re.compile(r"-?[0-9]+")
@@ -217,3 +217,20 @@ def test_reuploads_and_header_drift_match_sql(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     assert_matches_sql(jobs.file_reupload_check(spark, folder), folder, lc.FILE_REUPLOAD_CHECK_SQL)
     assert_matches_sql(jobs.header_drift_report(spark, folder), folder, lc.HEADER_DRIFT_REPORT_SQL)
+
+
+def test_revenue_by_channel_counts_whole_files_only(spark, small):
+    from salesmart.plans import jobs
+
+    lines = t.landing_lines(spark, small)
+    loaded, _ = lc.load_sales_lines(lines)
+    got = {r.canal: (r.linhas, r.arquivos) for r in jobs.revenue_by_channel(spark, small).collect()}
+    assert sum(v[0] for v in got.values()) == loaded.count()
+    assert sum(v[1] for v in got.values()) >= loaded.select("arquivo").distinct().count()
+
+
+def test_read_csv_inferred(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    _write(root, "a.csv", 'produto,quantidade,preco\n"a ""b"", c",2,1.50\nNA,3,2.00')
+    rows = sorted(tuple(r) for r in read_csv_inferred(spark, root + "/a.csv").collect())
+    assert rows == [("NA", 3, 2.0), ('a "b", c', 2, 1.5)]

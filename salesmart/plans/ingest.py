@@ -38,26 +38,30 @@ def ingest_sales(spark: SparkSession, landing_root: str, database: str | None =
     If the load itself fails the previous table is kept.
     """
     lines = read_lines(spark, landing_root, "vendas")
-    checked = lc.check_sales_lines(lines).persist()
+    heads = lc.sales_headers(lines).persist()
+    checked = lc.check_sales_lines(lines, heads).persist()
     try:
-        loaded, failed = lc.load_whole_files(checked, lines, lc.SALES_COLUMNS, lc.SALES_OUTPUT)
+        loaded, failed = lc.load_whole_files(checked, heads, lc.SALES_OUTPUT)
         rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
         stored = store_table(loaded, table, "Vendas carregadas dos arquivos CSV de entrada", database)
     finally:
         checked.unpersist()
+        heads.unpersist()
     return LoadResult(stored, rejected)
 
 
 def ingest_targets(spark: SparkSession, landing_root: str, database: str | None = None, table: str = TARGETS_TABLE) -> LoadResult:
     """Replace ``table`` with the target files that hold no bad value (see :func:`ingest_sales`)."""
     lines = read_lines(spark, landing_root, "metas")
-    checked = lc.check_target_lines(lines).persist()
+    heads = lc.target_headers(lines).persist()
+    checked = lc.check_target_lines(lines, heads).persist()
     try:
-        loaded, failed = lc.load_whole_files(checked, lines, lc.TARGET_COLUMNS, lc.TARGET_OUTPUT)
+        loaded, failed = lc.load_whole_files(checked, heads, lc.TARGET_OUTPUT)
         rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de metas recusados e o motivo", database)
         stored = store_table(loaded, table, "Metas de receita carregadas dos arquivos CSV de entrada", database)
     finally:
         checked.unpersist()
+        heads.unpersist()
     return LoadResult(stored, rejected)
 
 

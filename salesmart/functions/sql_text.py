@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 # A quoted literal ('..', "..", `..`, with doubled quotes or backslash
 # escapes inside) is captured and kept; a comment is matched and dropped.
-_LITERAL = r"""('(?:[^'\\]|\\[\s\S]|'')*'|"(?:[^"\\]|\\[\s\S]|"")*"|`(?:[^`]|``)*`)"""
+# Runs of ordinary characters are consumed possessively, so the regex engine
+# recurses once per quote or escape, not once per character, and very long
+# literals cannot exhaust the stack.
+_LITERAL = r"""('(?:[^'\\]++|\\[\s\S]|'')*+'|"(?:[^"\\]++|\\[\s\S]|"")*+"|`(?:[^`]++|``)*+`)"""
 _COMMENTS = _LITERAL + r"""|--[^\n]*|/\*[\s\S]*?(?:\*/|$)"""
 _TRIM = r"^\s+|\s+$"
 

@@ -24,9 +24,17 @@ DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def _fields(line: str):
+    csv.field_size_limit(1 << 30)
     return next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True, strict=True))
 
 
+def _fields_or_whole(line: str):
+    try:
+        return _fields(line)
+    except csv.Error:
+        return [line]
+
+
 def _date(s):
     if not DATE.fullmatch(s):
         return None
@@ -234,3 +242,30 @@ def test_read_csv_inferred(spark):
     _write(root, "a.csv", 'produto,quantidade,preco\n"a ""b"", c",2,1.50\nNA,3,2.00')
     rows = sorted(tuple(r) for r in read_csv_inferred(spark, root + "/a.csv").collect())
     assert rows == [("NA", 3, 2.0), ('a "b", c', 2, 1.5)]
+
+
+def test_long_quoted_field(spark):
+    from pyspark.sql import functions as F
+
+    from salesmart.functions.csv_text import split_fields
+
+    line = '1,"' + 'x""y,' * 20_000 + '",3'
+    got = spark.createDataFrame([(line,)], "t string").select(split_fields(F.col("t")).alias("f")).first().f
+    assert got == ["1", 'x"y,' * 20_000, "3"]
+
+
+def test_split_fields_matches_python_csv_on_random_lines(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from salesmart.functions.csv_text import split_fields
+
+    rnd = random.Random(11)
+    lines = ['ab"c,d', '"a"b,c', 'a,"b,c', '"a""b",c', '"",x', 'a,""', '"a" ,b', ' "a",b', ',a', ',', 'a,', ',,"",', '"']
+    lines += ["".join(rnd.choice('a,"" ') for _ in range(rnd.randint(1, 14))) for _ in range(2000)]
+    lines.append('1,"' + 'x""y,' * 50_000 + '",3')
+    df = spark.createDataFrame([(x,) for x in lines], "t string")
+    got = [r.f for r in df.select(split_fields(F.col("t")).alias("f")).collect()]
+    for line, fields in zip(lines, got):
+        assert fields == _fields_or_whole(line), line[:40]

@@ -161,3 +161,18 @@ def test_guard_sql_in_duckdb_agrees_on_cases():
     for text, verdict in VERDICTS:
         got = con.execute(f"SELECT {rp._VERDICT_SQL} FROM (SELECT ? AS sql)", [text]).fetchone()[0]
         assert got == verdict, (text, got)
+
+
+def test_very_long_sql_texts_do_not_exhaust_the_stack(spark):
+    from pyspark.sql import functions as F
+
+    texts = [
+        "SELECT '" + "a" * 200_000 + "' AS x",
+        'SELECT "' + "b''" * 50_000 + '"',
+        "SELECT 1 /* " + "c" * 200_000 + " */",
+        "-- " + "d" * 100_000 + "\nSELECT 1",
+        "SELECT '" + "e" * 100_000 + "'; DROP TABLE x",
+    ]
+    df = spark.createDataFrame([(s,) for s in texts], "s string")
+    got = [r.v for r in df.select(sql_verdict(F.col("s")).alias("v")).collect()]
+    assert got == ["query", "query", "query", "query", "multiple_statements"]

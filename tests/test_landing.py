@@ -269,3 +269,72 @@ def test_split_fields_matches_python_csv_on_random_lines(spark):
     got = [r.f for r in df.select(split_fields(F.col("t")).alias("f")).collect()]
     for line, fields in zip(lines, got):
         assert fields == _fields_or_whole(line), line[:40]
+
+
+def _files(rows):
+    files = {}
+    for a, n, x in rows:
+        files.setdefault(a, {})[n] = x
+    return files
+
+
+def brute_force_targets(rows):
+    """Reference for the target rules: (arquivo, linha, produto, meta_receita, motivo)."""
+    out = []
+    for a, lines in _files(rows).items():
+        if not a.startswith("metas/"):
+            continue
+        header = _fields_or_whole(lines[1].lstrip("﻿"))
+        for n in sorted(k for k in lines if k > 1):
+            text = lines[n]
+            if text == "":
+                continue
+            f = _fields_or_whole(text)
+            val = {c: (f[header.index(c)] if c in header and header.index(c) < len(f) else None) for c in lc.TARGET_COLUMNS}
+            val = {k: (v if v != "" else None) for k, v in val.items()}
+            meta = _money(val["meta_receita"]) if val["meta_receita"] is not None else None
+            if any(c not in header for c in lc.TARGET_COLUMNS):
+                reason = "missing_column"
+            elif len(f) != len(header):
+                reason = "field_count"
+            elif val["meta_receita"] is not None and meta is None:
+                reason = "bad_meta"
+            else:
+                reason = None
+            out.append((a, n, text, val["produto"], meta, reason))
+    return out
+
+
+def brute_force_types(rows):
+    """Reference for type inference: (arquivo, posicao, coluna, tipo)."""
+    number = re.compile(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)")
+    out = []
+    for a, lines in _files(rows).items():
+        header = _fields_or_whole(lines[1].lstrip("﻿"))
+        data = [_fields_or_whole(lines[n]) for n in sorted(k for k in lines if k > 1) if lines[n] != ""]
+        for i, name in enumerate(header):
+            values = [f[i] for f in data if i < len(f) and f[i] != ""]
+            if not values:
+                kind = "string"
+            elif all(_int(v) is not None for v in values):
+                kind = "bigint"
+            elif all(number.fullmatch(v) for v in values):
+                kind = "double"
+            elif all(_date(v) is not None for v in values):
+                kind = "date"
+            else:
+                kind = "string"
+            out.append((a, i + 1, name, kind))
+    return out
+
+
+@pytest.mark.parametrize("folder_name", ["small", "odd"])
+def test_targets_and_inference_match_brute_force(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    lines = t.landing_lines(spark, folder)
+    rows = [tuple(r) for r in lines.collect()]
+    got = [tuple(r) for r in lc.check_target_lines(lines.where("arquivo like 'metas/%'")).collect()]
+    ok, msg = rows_equal(got, brute_force_targets(rows))
+    assert ok, msg
+    ok, msg = rows_equal([tuple(r) for r in lc.infer_column_types(lines).collect()], brute_force_types(rows))
+    assert ok, msg

@@ -136,7 +136,7 @@ def revenue_trend_forecast(sales: DataFrame, start: _dt.date = FORECAST_START, e
     # Days after the last sale up to the horizon where a + b t > 0.
     lo = t2 + 1
     hi = F.lit(float(t_end))
-    root = -a / b
+    root = F.try_divide(-a, b)
     pos_lo = F.when(b > 0, F.greatest(lo, F.floor(root) + 1)).when(b < 0, lo).otherwise(F.when(a > 0, lo))
     pos_hi = F.when(b > 0, hi).when(b < 0, F.least(hi, F.ceil(root) - 1)).otherwise(F.when(a > 0, hi))
     k = pos_hi - pos_lo + 1

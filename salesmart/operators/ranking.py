@@ -64,7 +64,7 @@ def attainment_ratio(revenue: str = "receita_total", target: str = "meta_receita
     places; two different ratios of targets up to 10^7 then never round to
     the same key, which makes the order exact.
     """
-    return F.col(revenue).cast(T.DecimalType(20, 2)) / F.col(target).cast(T.DecimalType(20, 2))
+    return F.try_divide(F.col(revenue).cast(T.DecimalType(20, 2)), F.col(target).cast(T.DecimalType(20, 2)))
 
 
 def attainment_rank(sales: DataFrame, targets: DataFrame) -> DataFrame:

@@ -149,14 +149,15 @@ def revenue_share_by_product(sales: DataFrame) -> DataFrame:
     """Each product's share of the total of all non-null product revenues.
 
     The grand total is an uncorrelated scalar subquery, evaluated once and
-    used as a constant, so no single task ever holds every product.
+    used as a constant, so no single task ever holds every product.  When
+    refunds cancel all revenue the total is zero and shares are null.
     """
     revenue = revenue_by_product(sales)
     total = revenue.agg(as_double(F.sum("receita_total"))).scalar()
     return revenue.select(
         "produto",
         as_double("receita_total").alias("receita_total"),
-        (as_double("receita_total") / total).alias("participacao"),
+        F.try_divide(as_double("receita_total"), total).alias("participacao"),
     )
 
 

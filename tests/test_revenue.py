@@ -137,3 +137,16 @@ def test_flagship_plan_aggregates_before_join_without_python(spark, small):
     assert "Python" not in plan and "BatchEvalPython" not in plan
     optimized = jobs.target_attainment(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.index("Join") < optimized.index("Aggregate")
+
+
+def test_zero_total_revenue_gives_null_shares(spark):
+    sales = _sales(spark, [("a", 1, "5.00"), ("a", -1, "5.00"), ("b", None, "1.00")])
+    got = sorted((r.produto, r.receita_total, r.participacao) for r in revenue.revenue_share_by_product(sales).collect())
+    assert got == [("a", 0.0, None), ("b", None, None)]
+
+
+def test_flat_daily_revenue_has_zero_slope(spark):
+    rows = [(i, dt.date(2026, 12, 29 + i), "p", 1, Decimal("10.00")) for i in range(2)]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA)
+    got = calendar.revenue_trend_forecast(sales).first()
+    assert got.inclinacao == 0.0 and got.receita_projetada == 20.0 + 10.0 * 1

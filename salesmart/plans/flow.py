@@ -1,7 +1,9 @@
 """The whole flow: landing CSV files in, a described result table out.
 
 1. load the sales files into ``raw_vendas`` and the target files into
-   ``raw_metas`` (whole files; refused files are listed);
+   ``raw_metas`` (whole files; refused files are listed).  The two loads are
+   independent, so they are submitted as concurrent Spark jobs and share the
+   cluster;
 2. run the model: the given SELECT text, or target attainment when none;
 3. store the result as ``vendas_agregadas`` with its description.
 
@@ -11,6 +13,7 @@ their previous version, so the flow can simply be run again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +45,10 @@ def run_flow(
     description: str | None = None,
     table: str = RESULT_TABLE,
 ) -> FlowResult:
-    sales = ingest_sales(spark, landing_root, database)
-    goals = ingest_targets(spark, landing_root, database)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        sales_job = pool.submit(ingest_sales, spark, landing_root, database)
+        goals_job = pool.submit(ingest_targets, spark, landing_root, database)
+        sales, goals = sales_job.result(), goals_job.result()
     if sql is None:
         model = target_attainment(sales.table, goals.table)
     else:

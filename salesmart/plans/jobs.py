@@ -14,126 +14,157 @@ from salesmart.sources import tables as t
 
 
 def line_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales row with its exact line revenue (quantity x unit price)."""
     return revenue.sales_lines(t.sales(spark, tables_dir))
 
 
 def revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact revenue per product over all dates (null products left out)."""
     return revenue.revenue_by_product(t.sales(spark, tables_dir))
 
 
 def join_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-product revenue joined to every matching target row."""
     return revenue.join_targets(revenue.revenue_by_product(t.sales(spark, tables_dir)), t.targets(spark, tables_dir))
 
 
 def target_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product and SIM/NAO verdict for every product/target pair."""
     return revenue.target_flag(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def report_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four report columns of the attainment report, money as double."""
     return revenue.report_columns(join_targets(spark, tables_dir))
 
 
 def target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products reached their revenue target: revenue, target and SIM/NAO."""
     return revenue.target_attainment(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def attainment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: matched products, SIM/NAO counts, revenue and target totals."""
     return revenue.attainment_summary(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def target_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money still missing to each target and revenue as a percentage of it."""
     return revenue.target_gap(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def targets_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target rows whose product never appears in the sales."""
     return revenue.targets_without_sales(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def sales_without_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that sell but have no target, with revenue and rows."""
     return revenue.sales_without_targets(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def attainment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product of sales or targets: SIM, NAO, sem_meta or sem_vendas."""
     return revenue.attainment_reconciliation(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def revenue_share_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's share of the total revenue."""
     return revenue.revenue_share_by_product(t.sales(spark, tables_dir))
 
 
 def revenue_by_product_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and units per product and calendar month."""
     return calendar.revenue_by_product_month(t.sales(spark, tables_dir))
 
 
 def revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue, rows and distinct products sold."""
     return calendar.revenue_by_day(t.sales(spark, tables_dir))
 
 
 def revenue_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and rows by ISO weekday of the sale date."""
     return calendar.revenue_by_weekday(t.sales(spark, tables_dir))
 
 
 def cumulative_revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue per product with its running total."""
     return calendar.cumulative_revenue_by_product(t.sales(spark, tables_dir))
 
 
 def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per product over each sale date and the six days before it."""
     return calendar.rolling_7day_revenue(t.sales(spark, tables_dir))
 
 
 def target_reached_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First sale date on which running revenue reached each target."""
     return calendar.target_reached_date(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def revenue_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear trend of daily revenue per product and its year-end projection."""
     return calendar.revenue_trend_forecast(t.sales(spark, tables_dir))
 
 
 def forecast_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the projected year-end revenue reaches each target."""
     return calendar.forecast_attainment(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products ranked in the top ten by revenue, ties kept."""
     return ranking.top_products_by_revenue(t.sales(spark, tables_dir))
 
 
 def attainment_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product/target pairs ranked by revenue over target."""
     return ranking.attainment_rank(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def refunds_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund rows, units and value per product."""
     return audit.refunds_by_product(t.sales(spark, tables_dir))
 
 
 def exact_duplicate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales rows stored more than once, with their number of copies."""
     return audit.exact_duplicate_sales(t.sales(spark, tables_dir))
 
 
 def revenue_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per product counting each identical row once."""
     return audit.revenue_without_repeats(t.sales(spark, tables_dir))
 
 
 def id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale ids carried by rows that differ in content."""
     return audit.id_collisions(t.sales(spark, tables_dir))
 
 
 def price_history_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct prices, price range and first/last sale date per product."""
     return audit.price_history_by_product(t.sales(spark, tables_dir))
 
 
 def revenue_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, revenue and arrival window per landing file of the stored sales."""
     return audit.revenue_by_source_file(t.sales(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales rows that arrived more than three days after their sale date."""
     return audit.late_arrivals(t.sales(spark, tables_dir))
 
 
 def duplicate_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with several target rows and whether those rows disagree."""
     return audit.duplicate_targets(t.targets(spark, tables_dir))
 
 
 def sales_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, distinct values, minimum and maximum of every sales column."""
     return audit.sales_column_profile(t.sales(spark, tables_dir))
 
 
@@ -173,36 +204,42 @@ def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted generator replies with their decoded SQL and explanation."""
     from salesmart.operators.replies import parse_replies as run
 
     return run(t.replies(spark, tables_dir))
 
 
 def reject_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generator replies set aside, with the reason."""
     from salesmart.operators.replies import reject_replies as run
 
     return run(t.replies(spark, tables_dir))
 
 
 def reply_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generator replies per arrival day and outcome."""
     from salesmart.operators.replies import reply_outcomes_by_day as run
 
     return run(t.replies(spark, tables_dir))
 
 
 def guard_model_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every accepted reply, whether its SQL is a single read-only query."""
     from salesmart.operators.replies import guard_model_sql as run
 
     return run(t.replies(spark, tables_dir))
 
 
 def latest_accepted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request, the latest accepted reply whose SQL may run."""
     from salesmart.operators.replies import latest_accepted_model as run
 
     return run(t.requests(spark, tables_dir), t.replies(spark, tables_dir))
 
 
 def repeated_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request texts asked more than once, with their ids."""
     from salesmart.operators.replies import repeated_requirements as run
 
     return run(t.requests(spark, tables_dir))
@@ -214,54 +251,63 @@ def raw_table_schemas(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One generator prompt per request, with the stored schemas and reply rules."""
     from salesmart.operators.prompts import build_prompts as run
 
     return run(t.requests(spark, tables_dir), raw_table_schemas(spark, tables_dir))
 
 
 def upsert_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Targets after merging the change feed: latest valid change per product wins."""
     from salesmart.operators.targets import upsert_targets as run
 
     return run(t.targets(spark, tables_dir), t.target_changes(spark, tables_dir))
 
 
 def target_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of every product's target from the change feed."""
     from salesmart.operators.targets import target_history as run
 
     return run(t.target_changes(spark, tables_dir))
 
 
 def attainment_after_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target attainment against the targets after merging the change feed."""
     from salesmart.operators.targets import attainment_after_upserts as run
 
     return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir), t.target_changes(spark, tables_dir))
 
 
 def key_variant_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and target names that differ only in case, accents, spacing or Unicode form."""
     from salesmart.operators.keys import key_variant_matches as run
 
     return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def normalized_key_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Target attainment with names matched on their folded key."""
     from salesmart.operators.keys import normalized_key_attainment as run
 
     return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def approx_distinct_products_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct products sold per day."""
     from salesmart.operators.sketches import approx_distinct_products_by_day as run
 
     return run(t.sales(spark, tables_dir))
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of line revenue per product."""
     from salesmart.operators.sketches import approx_line_revenue_quantiles as run
 
     return run(t.sales(spark, tables_dir))
 
 
 def frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with a large share of the sales rows, found in bounded memory."""
     from salesmart.operators.sketches import frequent_products as run
 
     return run(t.sales(spark, tables_dir))

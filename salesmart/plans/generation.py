@@ -54,22 +54,35 @@ def run_models(spark: SparkSession, accepted: DataFrame, tables: Mapping[str, Da
     return spark.createDataFrame(status, "tabela string, situacao string, erro string")
 
 
+def _save(df: DataFrame, table: str, description: str, database: str | None, append: bool) -> DataFrame:
+    return append_table(df, table, database) if append else store_table(df, table, description, database)
+
+
 def requirements_to_models(
     spark: SparkSession,
     requests: DataFrame,
     tables: Mapping[str, DataFrame],
     generator_factory: Callable[[], Generator],
     database: str | None = None,
+    append: bool = False,
 ) -> DataFrame:
-    """Generate, validate and store a model per request; return one row per request.
+    """Generate, validate and store a model per request; return one row per request of this run.
 
     Columns: request_id, desfecho (reply outcome), verdict (SQL guard, for
     accepted replies), tabela (model table) and situacao (stored / failed).
+    The replies, run status and request-to-model tables are replaced, or with
+    ``append`` (streamed requests) extended by this run's rows.
     """
     prompts = build_prompts(requests, {name: df.schema for name, df in tables.items()})
-    replies = store_table(_stamp(generate(prompts, generator_factory), 1), "respostas_geradas", "Respostas do gerador", database)
+    fresh = _stamp(generate(prompts, generator_factory), 1)
+    if append:
+        fresh = store_table(fresh, "respostas_geradas_lote", "Respostas do gerador deste lote", database)
+        _save(fresh, "respostas_geradas", "Respostas do gerador", database, append)
+        replies = fresh
+    else:
+        replies = store_table(fresh, "respostas_geradas", "Respostas do gerador", database)
     accepted = parse_replies(replies)
-    status = store_table(run_models(spark, accepted, tables, database), "modelos_execucao", "Execução dos modelos", database)
+    status = run_models(spark, accepted, tables, database)
     per_request = replies.select("request_id", reply_outcome().alias("desfecho")).join(
         accepted.select("request_id", sql_verdict(F.col("sql")).alias("verdict"), model_key().alias("tabela")),
         on="request_id",
@@ -78,6 +91,11 @@ def requirements_to_models(
     out = per_request.join(status, on="tabela", how="left").select(
         "request_id", "desfecho", "verdict", F.when(F.col("verdict") == "query", F.col("tabela")).alias("tabela"), "situacao"
     )
+    _save(status, "modelos_execucao", "Execução dos modelos", database, append)
+    if append:
+        current = store_table(out, "modelos_lote", "Modelos dos pedidos deste lote", database)
+        _save(current, "modelos", "Modelo gerado para cada pedido", database, append)
+        return current
     return store_table(out, "modelos", "Modelo gerado para cada pedido", database)
 
 

@@ -176,3 +176,18 @@ def test_very_long_sql_texts_do_not_exhaust_the_stack(spark):
     df = spark.createDataFrame([(s,) for s in texts], "s string")
     got = [r.v for r in df.select(sql_verdict(F.col("s")).alias("v")).collect()]
     assert got == ["query", "query", "query", "query", "multiple_statements"]
+
+
+def test_generation_append_mode_accumulates(spark, small):
+    tables = {"raw_vendas": t.sales(spark, small), "raw_metas": t.targets(spark, small)}
+    db = f"gen_append_{os.getpid()}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tempfile.mkdtemp(prefix='db-')}'")
+    # Made-up requests for the test.
+    first = spark.createDataFrame([(1, "linhas por produto"), (2, "um comando")], "request_id long, requisito string")
+    second = spark.createDataFrame([(3, "linhas por produto")], "request_id long, requisito string")
+    a = generation.requirements_to_models(spark, first, tables, EchoGenerator, db, append=True)
+    assert sorted(r.request_id for r in a.collect()) == [1, 2]
+    b = generation.requirements_to_models(spark, second, tables, EchoGenerator, db, append=True)
+    assert [r.request_id for r in b.collect()] == [3]
+    assert sorted(r.request_id for r in spark.table(f"{db}.modelos").collect()) == [1, 2, 3]
+    assert spark.table(f"{db}.respostas_geradas").count() == 3

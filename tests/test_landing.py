@@ -338,3 +338,40 @@ def test_targets_and_inference_match_brute_force(spark, request, folder_name):
     assert ok, msg
     ok, msg = rows_equal([tuple(r) for r in lc.infer_column_types(lines).collect()], brute_force_types(rows))
     assert ok, msg
+
+
+def test_csv_round_trip_random_files(spark):
+    import io
+    import random
+
+    rnd = random.Random(5)
+    root = tempfile.mkdtemp(prefix="landing-")
+    # Made-up product names with commas, quotes, accents and spaces.
+    names = ['Camisa', 'Calça "Slim", azul', 'Tênis  Branco', 'NA', 'a,b,c', '""', 'Pão', ' x ']
+    expected = []
+    for f in range(12):
+        cols = ["id", "data", "produto", "quantidade", "preco_unitario"] + (["canal"] if f % 3 == 0 else [])
+        rnd.shuffle(cols)
+        name = f"vendas/2026-0{1 + f % 9}-1{f % 10}/lote_{f}.csv"
+        buf = io.StringIO()
+        w = csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_MINIMAL if f % 2 else csv.QUOTE_NONNUMERIC)
+        w.writerow(cols)
+        for n in range(rnd.randint(0, 40)):
+            row = {
+                "id": rnd.choice([None, rnd.randint(-10, 10**12)]),
+                "data": rnd.choice([None, dt.date(2026, 1, 1) + dt.timedelta(days=rnd.randint(0, 364))]),
+                "produto": rnd.choice(names + [None]),
+                "quantidade": rnd.choice([None, rnd.randint(-3, 500)]),
+                "preco_unitario": rnd.choice([None, Decimal(rnd.randint(0, 10**7)) / 100]),
+                "canal": rnd.choice([None, "loja", "web, app"]),
+            }
+            w.writerow(["" if row[c] is None else str(row[c]) for c in cols])
+            expected.append((name, n + 2, row["id"], row["data"], row["produto"] if row["produto"] != "" else None,
+                             row["quantidade"], None if row["preco_unitario"] is None else row["preco_unitario"].quantize(Decimal("0.01")),
+                             row["canal"] if "canal" in cols else None))
+        _write(root, name, buf.getvalue())
+    loaded, failed = lc.load_sales_lines(read_lines(spark, root))
+    assert failed.count() == 0
+    got = [tuple(r) for r in loaded.collect()]
+    ok, msg = rows_equal(got, expected)
+    assert ok, msg

@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files written by freeze() are removed by Spark once the
+    # frozen data is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (running sums, deduplication keys, latest changes) lives
     # in RocksDB off the JVM heap, so it can outgrow executor memory.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import landing_csv as lc
 from salesmart.plans.store import append_table, store_table
-from salesmart.sources.landing import read_lines
+from salesmart.sources.landing import read_first_lines, read_lines
 
 SALES_TABLE = "raw_vendas"
 TARGETS_TABLE = "raw_metas"
@@ -38,7 +38,7 @@ def ingest_sales(spark: SparkSession, landing_root: str, database: str | None =
     If the load itself fails the previous table is kept.
     """
     lines = read_lines(spark, landing_root, "vendas")
-    heads = lc.sales_headers(lines).persist()
+    heads = lc.sales_headers(read_first_lines(spark, landing_root, "vendas")).persist()
     checked = lc.check_sales_lines(lines, heads).persist()
     try:
         loaded, failed = lc.load_whole_files(checked, heads, lc.SALES_OUTPUT)
@@ -53,7 +53,7 @@ def ingest_sales(spark: SparkSession, landing_root: str, database: str | None =
 def ingest_targets(spark: SparkSession, landing_root: str, database: str | None = None, table: str = TARGETS_TABLE) -> LoadResult:
     """Replace ``table`` with the target files that hold no bad value (see :func:`ingest_sales`)."""
     lines = read_lines(spark, landing_root, "metas")
-    heads = lc.target_headers(lines).persist()
+    heads = lc.target_headers(read_first_lines(spark, landing_root, "metas")).persist()
     checked = lc.check_target_lines(lines, heads).persist()
     try:
         loaded, failed = lc.load_whole_files(checked, heads, lc.TARGET_OUTPUT)
@@ -70,7 +70,8 @@ def quarantine_sales(
     quarantine: str = "quarentena_vendas",
 ) -> LoadResult:
     """Append the passing sales lines to ``table``; append failing lines, with reason, to ``quarantine``."""
-    checked = lc.check_sales_lines(read_lines(spark, landing_root, "vendas")).persist()
+    heads = lc.sales_headers(read_first_lines(spark, landing_root, "vendas"))
+    checked = lc.check_sales_lines(read_lines(spark, landing_root, "vendas"), heads).persist()
     try:
         passing, failing = lc.split_passing(checked, lc.SALES_OUTPUT)
         return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
@@ -83,7 +84,8 @@ def quarantine_targets(
     quarantine: str = "quarentena_metas",
 ) -> LoadResult:
     """Append the passing target lines to ``table``; append failing lines to ``quarantine``."""
-    checked = lc.check_target_lines(read_lines(spark, landing_root, "metas")).persist()
+    heads = lc.target_headers(read_first_lines(spark, landing_root, "metas"))
+    checked = lc.check_target_lines(read_lines(spark, landing_root, "metas"), heads).persist()
     try:
         passing, failing = lc.split_passing(checked, lc.TARGET_OUTPUT)
         return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
@@ -93,4 +95,4 @@ def quarantine_targets(
 
 def infer_csv_types(spark: SparkSession, landing_root: str) -> DataFrame:
     """Inferred type of every header column of every landing file."""
-    return lc.infer_column_types(read_lines(spark, landing_root))
+    return lc.infer_column_types(read_lines(spark, landing_root), read_first_lines(spark, landing_root))

@@ -15,7 +15,7 @@ from salesmart.operators import landing_csv as lc
 from salesmart.plans import ingest
 from salesmart.plans.store import table_description
 from salesmart.sources import tables as t
-from salesmart.sources.landing import read_csv_inferred, read_lines
+from salesmart.sources.landing import read_csv_inferred, read_first_lines, read_lines
 from tests.conftest import assert_matches_sql, rows_equal
 
 INT = re.compile(r"-?[0-9]+")
@@ -157,9 +157,11 @@ def test_line_numbers_survive_file_splitting(spark):
         df = read_lines(spark, root)
         assert df.rdd.getNumPartitions() > 10
         got = {(r.linha, r.texto) for r in df.collect()}
+        heads = [tuple(r) for r in read_first_lines(spark, root).collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
     assert got == {(i + 1, x) for i, x in enumerate(lines)}
+    assert heads == [("metas/d/big.csv", 1, lines[0])]
 
 
 def test_typed_rules_on_odd_files(spark):

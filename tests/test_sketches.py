@@ -60,7 +60,7 @@ def test_misra_gries_bound():
 
 
 @pytest.mark.parametrize("folder_name", ["small", "odd"])
-def test_frequent_products_contract(spark, request, folder_name):
+def test_frequent_products_bounds(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     con = duck(folder)
     n = con.execute("SELECT COUNT(*) FROM vendas").fetchone()[0]

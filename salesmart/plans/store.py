@@ -8,8 +8,9 @@ are never deleted here; prune old versions with your storage retention.  The
 description is set on every write as a bound parameter, so quotes and line
 breaks are stored exactly.
 
-The pointer switch is two catalog calls, so run one writer per table at a
-time.  On a cluster use a persistent metastore so tables outlive the session.
+When the columns are unchanged the switch is a single ``SET LOCATION``;
+a change of columns drops and recreates the entry, so run one writer per
+table at a time.  On a cluster use a persistent metastore so tables outlive the session.
 """
 
 from __future__ import annotations
@@ -49,8 +50,15 @@ def store_table(df: DataFrame, table: str, description: str | None = None, datab
         current = spark.catalog.getTable(f"{db}.{table}")
         if current.tableType != "EXTERNAL":
             raise RuntimeError(f"{db}.{table} is a {current.tableType} table not managed by store_table")
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION :path", args={"path": path})
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            # Same columns: one catalog call moves the table to the new version.
+            spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
+            spark.sql(f"REFRESH TABLE {name}")
+        else:
+            spark.sql(f"DROP TABLE {name}")
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION :path", args={"path": path})
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION :path", args={"path": path})
     if description is not None:
         spark.sql(f"COMMENT ON TABLE {name} IS :description", args={"description": description})
     return spark.table(name)

@@ -48,6 +48,35 @@ def normalized_key_attainment(sales: DataFrame, targets: DataFrame) -> DataFrame
 
 
 # White space here is Unicode white space (no-break spaces included).
+def variant_revenue_at_risk(sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per target product name: revenue under its exact spelling and under other spellings.
+
+    The exact join of attainment counts only the first; the second is
+    revenue that the target's product earns under variant names (case,
+    accents, spacing, Unicode form) and that an exact match misses.  Only
+    target names with at least one variant spelling in the sales are listed.
+    Revenue is reduced to one row per sales name before the names are folded.
+    """
+    sold = revenue_by_product(sales).withColumn("chave", normalized_key("produto"))
+    goal = (
+        targets.where(F.col("produto").isNotNull())
+        .select(F.col("produto").alias("produto_meta"))
+        .distinct()
+        .withColumn("chave", normalized_key("produto_meta"))
+    )
+    j = goal.join(sold, on="chave", how="inner")
+    exact = F.col("produto") == F.col("produto_meta")
+    return (
+        j.groupBy("produto_meta", "chave")
+        .agg(
+            F.sum(F.when(exact, F.col("receita_total"))).alias("receita_exata"),
+            F.sum(F.when(~exact, F.col("receita_total"))).alias("receita_variantes"),
+            F.count(F.when(~exact, F.lit(1))).alias("nomes_variantes"),
+        )
+        .where(F.col("nomes_variantes") > 0)
+    )
+
+
 _KEY = "regexp_replace(regexp_replace(lower(strip_accents({c})), '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g'), '[\\s\\pZ]+', ' ', 'g')"
 
 KEY_VARIANT_MATCHES_SQL = f"""
@@ -64,3 +93,16 @@ SELECT r.chave, CAST(r.receita_total AS DOUBLE) AS receita_total, CAST(m.meta_re
        CASE WHEN r.receita_total >= m.meta_receita THEN 'SIM' ELSE 'NAO' END AS atingiu_meta
 FROM r JOIN m ON r.chave = m.chave
 """
+
+VARIANT_REVENUE_AT_RISK_SQL = f"""
+WITH r AS (SELECT produto, SUM(quantidade * preco_unitario) AS receita, {_KEY.format(c="produto")} AS chave
+           FROM vendas WHERE produto IS NOT NULL GROUP BY produto),
+m AS (SELECT DISTINCT produto AS produto_meta, {_KEY.format(c="produto")} AS chave FROM metas WHERE produto IS NOT NULL)
+SELECT m.produto_meta, m.chave,
+       CAST(SUM(CASE WHEN r.produto = m.produto_meta THEN r.receita END) AS DECIMAL(38,2)) AS receita_exata,
+       CAST(SUM(CASE WHEN r.produto <> m.produto_meta THEN r.receita END) AS DECIMAL(38,2)) AS receita_variantes,
+       COUNT(CASE WHEN r.produto <> m.produto_meta THEN 1 END) AS nomes_variantes
+FROM m JOIN r ON r.chave = m.chave
+GROUP BY m.produto_meta, m.chave
+HAVING COUNT(CASE WHEN r.produto <> m.produto_meta THEN 1 END) > 0
+"""

@@ -330,3 +330,10 @@ def revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     from salesmart.operators.landing_csv import revenue_by_channel as run
 
     return run(t.landing_lines(spark, tables_dir))
+
+
+def variant_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target name, revenue under its exact spelling and under variant spellings the exact join misses."""
+    from salesmart.operators.keys import variant_revenue_at_risk as run
+
+    return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))

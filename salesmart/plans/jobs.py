@@ -8,8 +8,12 @@ the caller writes or collects it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators import audit, calendar, ranking, revenue
+from salesmart.operators import audit, calendar, keys, landing_csv, prompts, ranking, replies, revenue, sketches, targets
+from salesmart.plans.flow import DEFAULT_DESCRIPTION, RESULT_TABLE
+from salesmart.plans.models import sql_model as run_sql_model
+from salesmart.plans.store import store_table
 from salesmart.sources import tables as t
 
 
@@ -175,74 +179,58 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_model(spark: SparkSession, tables_dir: str, database: str | None = None, description: str | None = None) -> DataFrame:
     """Store target attainment as ``vendas_agregadas`` with a description and read it back."""
-    from salesmart.plans.flow import DEFAULT_DESCRIPTION, RESULT_TABLE
-    from salesmart.plans.store import store_table
-
     result = revenue.target_attainment(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
     return store_table(result, RESULT_TABLE, DEFAULT_DESCRIPTION if description is None else description, database)
 
 
 def sql_model(spark: SparkSession, tables_dir: str, sql: str) -> DataFrame:
     """Rows of a SELECT text over the stored sales and targets, seen as raw_vendas and raw_metas."""
-    from salesmart.plans.models import sql_model as run
-
-    return run(spark, sql, {"raw_vendas": t.sales(spark, tables_dir), "raw_metas": t.targets(spark, tables_dir)})
+    return run_sql_model(spark, sql, {"raw_vendas": t.sales(spark, tables_dir), "raw_metas": t.targets(spark, tables_dir)})
 
 
 def file_reupload_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files stored more than once under different names with identical content."""
-    from salesmart.operators.landing_csv import reuploaded_files
-
-    return reuploaded_files(t.landing_lines(spark, tables_dir))
+    return landing_csv.reuploaded_files(t.landing_lines(spark, tables_dir))
 
 
 def header_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each stored landing file's header differs from the declared columns."""
-    from salesmart.operators.landing_csv import header_drift
+    return landing_csv.header_drift(t.landing_lines(spark, tables_dir))
 
-    return header_drift(t.landing_lines(spark, tables_dir))
+
+def revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per sales channel over the stored landing lines of sales files that load whole."""
+    return landing_csv.revenue_by_channel(t.landing_lines(spark, tables_dir))
 
 
 def parse_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted generator replies with their decoded SQL and explanation."""
-    from salesmart.operators.replies import parse_replies as run
-
-    return run(t.replies(spark, tables_dir))
+    return replies.parse_replies(t.replies(spark, tables_dir))
 
 
 def reject_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generator replies set aside, with the reason."""
-    from salesmart.operators.replies import reject_replies as run
-
-    return run(t.replies(spark, tables_dir))
+    return replies.reject_replies(t.replies(spark, tables_dir))
 
 
 def reply_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Generator replies per arrival day and outcome."""
-    from salesmart.operators.replies import reply_outcomes_by_day as run
-
-    return run(t.replies(spark, tables_dir))
+    return replies.reply_outcomes_by_day(t.replies(spark, tables_dir))
 
 
 def guard_model_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every accepted reply, whether its SQL is a single read-only query."""
-    from salesmart.operators.replies import guard_model_sql as run
-
-    return run(t.replies(spark, tables_dir))
+    return replies.guard_model_sql(t.replies(spark, tables_dir))
 
 
 def latest_accepted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request, the latest accepted reply whose SQL may run."""
-    from salesmart.operators.replies import latest_accepted_model as run
-
-    return run(t.requests(spark, tables_dir), t.replies(spark, tables_dir))
+    return replies.latest_accepted_model(t.requests(spark, tables_dir), t.replies(spark, tables_dir))
 
 
 def repeated_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request texts asked more than once, with their ids."""
-    from salesmart.operators.replies import repeated_requirements as run
-
-    return run(t.requests(spark, tables_dir))
+    return replies.repeated_requirements(t.requests(spark, tables_dir))
 
 
 def raw_table_schemas(spark: SparkSession, tables_dir: str) -> dict:
@@ -252,88 +240,57 @@ def raw_table_schemas(spark: SparkSession, tables_dir: str) -> dict:
 
 def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One generator prompt per request, with the stored schemas and reply rules."""
-    from salesmart.operators.prompts import build_prompts as run
-
-    return run(t.requests(spark, tables_dir), raw_table_schemas(spark, tables_dir))
+    return prompts.build_prompts(t.requests(spark, tables_dir), raw_table_schemas(spark, tables_dir))
 
 
 def upsert_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Targets after merging the change feed: latest valid change per product wins."""
-    from salesmart.operators.targets import upsert_targets as run
-
-    return run(t.targets(spark, tables_dir), t.target_changes(spark, tables_dir))
+    return targets.upsert_targets(t.targets(spark, tables_dir), t.target_changes(spark, tables_dir))
 
 
 def target_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of every product's target from the change feed."""
-    from salesmart.operators.targets import target_history as run
-
-    return run(t.target_changes(spark, tables_dir))
+    return targets.target_history(t.target_changes(spark, tables_dir))
 
 
 def attainment_after_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target attainment against the targets after merging the change feed."""
-    from salesmart.operators.targets import attainment_after_upserts as run
-
-    return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir), t.target_changes(spark, tables_dir))
+    return targets.attainment_after_upserts(t.sales(spark, tables_dir), t.targets(spark, tables_dir), t.target_changes(spark, tables_dir))
 
 
 def key_variant_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales and target names that differ only in case, accents, spacing or Unicode form."""
-    from salesmart.operators.keys import key_variant_matches as run
-
-    return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
+    return keys.key_variant_matches(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def normalized_key_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Target attainment with names matched on their folded key."""
-    from salesmart.operators.keys import normalized_key_attainment as run
+    return keys.normalized_key_attainment(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
-    return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
+
+def variant_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per target name, revenue under its exact spelling and under variant spellings the exact join misses."""
+    return keys.variant_revenue_at_risk(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
 
 
 def approx_distinct_products_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct products sold per day."""
-    from salesmart.operators.sketches import approx_distinct_products_by_day as run
-
-    return run(t.sales(spark, tables_dir))
+    return sketches.approx_distinct_products_by_day(t.sales(spark, tables_dir))
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of line revenue per product."""
-    from salesmart.operators.sketches import approx_line_revenue_quantiles as run
-
-    return run(t.sales(spark, tables_dir))
+    return sketches.approx_line_revenue_quantiles(t.sales(spark, tables_dir))
 
 
 def frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products with a large share of the sales rows, found in bounded memory."""
-    from salesmart.operators.sketches import frequent_products as run
-
-    return run(t.sales(spark, tables_dir))
+    return sketches.frequent_products(t.sales(spark, tables_dir))
 
 
 def stratified_sales_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """About one percent of each product's rows; the Parquet file and row index seed each row's draw."""
-    from pyspark.sql import functions as F
-
-    from salesmart.operators.sketches import stratified_sample
-
     sales = t.sales(spark, tables_dir).select(
         *t.SALES_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    return stratified_sample(sales, seed=seed, row_key=["_file", "_row"])
-
-
-def revenue_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue per sales channel over the stored landing lines of sales files that load whole."""
-    from salesmart.operators.landing_csv import revenue_by_channel as run
-
-    return run(t.landing_lines(spark, tables_dir))
-
-
-def variant_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per target name, revenue under its exact spelling and under variant spellings the exact join misses."""
-    from salesmart.operators.keys import variant_revenue_at_risk as run
-
-    return run(t.sales(spark, tables_dir), t.targets(spark, tables_dir))
+    return sketches.stratified_sample(sales, seed=seed, row_key=["_file", "_row"])

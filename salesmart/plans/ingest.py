@@ -2,18 +2,22 @@
 
 A landing folder holds ``vendas/<day>/<file>.csv`` and ``metas/<day>/<file>.csv``.
 Whole-file loads replace the raw table and list the refused files; line-by-line
-loads append the passing lines and quarantine the rest.  The typed lines are
-persisted for the duration of one load so the two outputs share one parse;
-lost cached blocks are recomputed from the files.
+loads append the passing lines and quarantine the rest.  The per-file header
+table and the typed lines are persisted for the duration of one load, so the
+outputs share one parse; lost cached blocks are recomputed from the files.
+The header table is broadcast to the lines when its measured size allows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import landing_csv as lc
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.plans.store import append_table, store_table
 from salesmart.sources.landing import read_first_lines, read_lines
 
@@ -29,6 +33,21 @@ class LoadResult:
     rejected: DataFrame
 
 
+@contextmanager
+def _checked_lines(
+    spark: SparkSession, landing_root: str, folder: str,
+    bind: Callable[[DataFrame], DataFrame], check: Callable[[DataFrame, DataFrame], DataFrame],
+):
+    """(per-file headers, typed lines) of one landing folder, persisted while in use."""
+    heads = bind(read_first_lines(spark, landing_root, folder)).persist()
+    checked = check(read_lines(spark, landing_root, folder), broadcast_if_small(heads)).persist()
+    try:
+        yield heads, checked
+    finally:
+        checked.unpersist()
+        heads.unpersist()
+
+
 def ingest_sales(spark: SparkSession, landing_root: str, database: str | None = None, table: str = SALES_TABLE) -> LoadResult:
     """Replace ``table`` with every line of the sales files that hold no bad value.
 
@@ -37,31 +56,19 @@ def ingest_sales(spark: SparkSession, landing_root: str, database: str | None =
     ``<table>_arquivos_recusados`` with its first failing line and reason.
     If the load itself fails the previous table is kept.
     """
-    lines = read_lines(spark, landing_root, "vendas")
-    heads = lc.sales_headers(read_first_lines(spark, landing_root, "vendas")).persist()
-    checked = lc.check_sales_lines(lines, heads).persist()
-    try:
+    with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, lc.check_sales_lines) as (heads, checked):
         loaded, failed = lc.load_whole_files(checked, heads, lc.SALES_OUTPUT)
         rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
         stored = store_table(loaded, table, "Vendas carregadas dos arquivos CSV de entrada", database)
-    finally:
-        checked.unpersist()
-        heads.unpersist()
     return LoadResult(stored, rejected)
 
 
 def ingest_targets(spark: SparkSession, landing_root: str, database: str | None = None, table: str = TARGETS_TABLE) -> LoadResult:
     """Replace ``table`` with the target files that hold no bad value (see :func:`ingest_sales`)."""
-    lines = read_lines(spark, landing_root, "metas")
-    heads = lc.target_headers(read_first_lines(spark, landing_root, "metas")).persist()
-    checked = lc.check_target_lines(lines, heads).persist()
-    try:
+    with _checked_lines(spark, landing_root, "metas", lc.target_headers, lc.check_target_lines) as (heads, checked):
         loaded, failed = lc.load_whole_files(checked, heads, lc.TARGET_OUTPUT)
         rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de metas recusados e o motivo", database)
         stored = store_table(loaded, table, "Metas de receita carregadas dos arquivos CSV de entrada", database)
-    finally:
-        checked.unpersist()
-        heads.unpersist()
     return LoadResult(stored, rejected)
 
 
@@ -70,13 +77,9 @@ def quarantine_sales(
     quarantine: str = "quarentena_vendas",
 ) -> LoadResult:
     """Append the passing sales lines to ``table``; append failing lines, with reason, to ``quarantine``."""
-    heads = lc.sales_headers(read_first_lines(spark, landing_root, "vendas"))
-    checked = lc.check_sales_lines(read_lines(spark, landing_root, "vendas"), heads).persist()
-    try:
+    with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, lc.check_sales_lines) as (_, checked):
         passing, failing = lc.split_passing(checked, lc.SALES_OUTPUT)
         return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
-    finally:
-        checked.unpersist()
 
 
 def quarantine_targets(
@@ -84,13 +87,9 @@ def quarantine_targets(
     quarantine: str = "quarentena_metas",
 ) -> LoadResult:
     """Append the passing target lines to ``table``; append failing lines to ``quarantine``."""
-    heads = lc.target_headers(read_first_lines(spark, landing_root, "metas"))
-    checked = lc.check_target_lines(read_lines(spark, landing_root, "metas"), heads).persist()
-    try:
+    with _checked_lines(spark, landing_root, "metas", lc.target_headers, lc.check_target_lines) as (_, checked):
         passing, failing = lc.split_passing(checked, lc.TARGET_OUTPUT)
         return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
-    finally:
-        checked.unpersist()
 
 
 def infer_csv_types(spark: SparkSession, landing_root: str) -> DataFrame:

@@ -377,3 +377,21 @@ def test_csv_round_trip_random_files(spark):
     got = [tuple(r) for r in loaded.collect()]
     ok, msg = rows_equal(got, expected)
     assert ok, msg
+
+
+def test_side_tables_are_broadcast_by_size_check(spark, small):
+    from salesmart.operators.joins import broadcast_if_small, measured_bytes
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    _write(root, "vendas/d/a.csv", "id,data,produto,quantidade,preco_unitario\n1,2026-01-01,x,1,1.00")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        heads = broadcast_if_small(lc.sales_headers(read_first_lines(spark, root, "vendas")))
+        df = lc.check_sales_lines(read_lines(spark, root, "vendas"), heads)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+    assert 0 < measured_bytes(lc.sales_headers(read_first_lines(spark, root, "vendas"))) < 1000

@@ -109,7 +109,8 @@ def target_gap(sales: DataFrame, targets: DataFrame) -> DataFrame:
 
 def targets_without_sales(sales: DataFrame, targets: DataFrame) -> DataFrame:
     """Target rows whose product never appears in the sales (left anti-join)."""
-    sold = sales.where(F.col("produto").isNotNull()).select("produto")
+    # Distinct names first: partial aggregation shuffles one row per name and task.
+    sold = sales.where(F.col("produto").isNotNull()).select("produto").distinct()
     return (
         targets.where(F.col("produto").isNotNull())
         .join(sold, on="produto", how="left_anti")

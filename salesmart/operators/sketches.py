@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import as_double, line_revenue
+from salesmart.operators.joins import broadcast_if_small
 from salesmart.session import freeze
 from salesmart.sources.tables import SALES_COLUMNS
 
@@ -113,25 +114,29 @@ def stratified_sample(sales: DataFrame, per: int = SAMPLE_PER, seed: int = 42, r
     n = F.col("_n")
     k = ((n + per - 1) / per).cast("long")
     half = F.lit(BAND_SIGMAS) * F.sqrt(k.cast("double")) + 2.0
-    sizes = rows.groupBy("produto").agg(F.count(F.lit(1)).alias("_n")).select(
-        "produto",
-        k.alias("_k"),
-        ((k - half) / n).alias("_lo"),
-        ((k + half) / n).alias("_hi"),
+    # Per-product tables are frozen (they are small and reused) and broadcast
+    # to the rows when their measured size allows, so rows are not shuffled.
+    sizes = freeze(
+        rows.groupBy("produto").agg(F.count(F.lit(1)).alias("_n")).select(
+            "produto",
+            k.alias("_k"),
+            ((k - half) / n).alias("_lo"),
+            ((k + half) / n).alias("_hi"),
+        )
     )
-    tagged = rows.join(sizes, on="produto", how="inner")
+    tagged = rows.join(broadcast_if_small(sizes), on="produto", how="inner")
     check = tagged.groupBy("produto").agg(
         F.sum(F.when(F.col("_u") < F.col("_lo"), 1).otherwise(0)).alias("_below"),
         F.sum(F.when((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")), 1).otherwise(0)).alias("_band"),
     )
-    bounds = sizes.join(check, on="produto").select(
+    bounds = freeze(sizes.join(check, on="produto").select(
         "produto",
         "_k",
         F.when((F.col("_below") <= F.col("_k")) & (F.col("_below") + F.col("_band") >= F.col("_k")), F.col("_lo")).otherwise(F.lit(-1.0)).alias("lo"),
         F.when((F.col("_below") <= F.col("_k")) & (F.col("_below") + F.col("_band") >= F.col("_k")), F.col("_hi")).otherwise(F.lit(2.0)).alias("hi"),
         F.when((F.col("_below") <= F.col("_k")) & (F.col("_below") + F.col("_band") >= F.col("_k")), F.col("_below")).otherwise(F.lit(0)).alias("below"),
-    )
-    final = rows.join(bounds, on="produto", how="inner")
+    ))
+    final = rows.join(broadcast_if_small(bounds), on="produto", how="inner")
     taken = final.where(F.col("_u") < F.col("lo")).select(*SALES_COLUMNS)
     band = final.where((F.col("_u") >= F.col("lo")) & (F.col("_u") < F.col("hi")))
     order = Window.partitionBy("produto").orderBy("_u", *[F.col(c) for c in row_key])

@@ -57,8 +57,8 @@ def ingest_sales(spark: SparkSession, landing_root: str, database: str | None =
     If the load itself fails the previous table is kept.
     """
     with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, lc.check_sales_lines) as (heads, checked):
-        loaded, failed = lc.load_whole_files(checked, heads, lc.SALES_OUTPUT)
-        rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
+        rejected = store_table(lc.failed_files(checked, heads), f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
+        loaded = lc.rows_of_passing_files(checked, broadcast_if_small(rejected.select("arquivo")), lc.SALES_OUTPUT)
         stored = store_table(loaded, table, "Vendas carregadas dos arquivos CSV de entrada", database)
     return LoadResult(stored, rejected)
 
@@ -66,8 +66,8 @@ def ingest_sales(spark: SparkSession, landing_root: str, database: str | None =
 def ingest_targets(spark: SparkSession, landing_root: str, database: str | None = None, table: str = TARGETS_TABLE) -> LoadResult:
     """Replace ``table`` with the target files that hold no bad value (see :func:`ingest_sales`)."""
     with _checked_lines(spark, landing_root, "metas", lc.target_headers, lc.check_target_lines) as (heads, checked):
-        loaded, failed = lc.load_whole_files(checked, heads, lc.TARGET_OUTPUT)
-        rejected = store_table(failed, f"{table}_arquivos_recusados", "Arquivos de metas recusados e o motivo", database)
+        rejected = store_table(lc.failed_files(checked, heads), f"{table}_arquivos_recusados", "Arquivos de metas recusados e o motivo", database)
+        loaded = lc.rows_of_passing_files(checked, broadcast_if_small(rejected.select("arquivo")), lc.TARGET_OUTPUT)
         stored = store_table(loaded, table, "Metas de receita carregadas dos arquivos CSV de entrada", database)
     return LoadResult(stored, rejected)
 

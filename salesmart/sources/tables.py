@@ -13,10 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 # The stored tables and their columns, as the jobs expect them.
 SALES_COLUMNS = ["id", "data", "produto", "quantidade", "preco_unitario", "arquivo", "recebido_em"]
 TARGET_COLUMNS = ["produto", "meta_receita"]
-TARGET_CHANGE_COLUMNS = ["alteracao_id", "produto", "operacao", "meta_receita", "alterado_em", "recebido_em"]
-LANDING_LINE_COLUMNS = ["arquivo", "linha", "texto"]
-REQUEST_COLUMNS = ["request_id", "requisito", "area", "criado_em"]
-REPLY_COLUMNS = ["request_id", "tentativa", "choices", "recebido_em"]
 
 
 def table_path(folder: str, name: str) -> str:

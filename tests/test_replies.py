@@ -191,3 +191,13 @@ def test_generation_append_mode_accumulates(spark, small):
     assert [r.request_id for r in b.collect()] == [3]
     assert sorted(r.request_id for r in spark.table(f"{db}.modelos").collect()) == [1, 2, 3]
     assert spark.table(f"{db}.respostas_geradas").count() == 3
+
+
+def test_flagship_as_sql_model_equals_the_dataframe_flagship(spark, small):
+    from salesmart.operators.revenue import target_attainment
+    from salesmart.plans.models import TARGET_ATTAINMENT_MODEL_SQL
+
+    tables = {"raw_vendas": t.sales(spark, small), "raw_metas": t.targets(spark, small)}
+    a = sorted(map(tuple, sql_model(spark, TARGET_ATTAINMENT_MODEL_SQL, tables).collect()), key=repr)
+    b = sorted(map(tuple, target_attainment(t.sales(spark, small), t.targets(spark, small)).collect()), key=repr)
+    assert a == b and len(a) > 0

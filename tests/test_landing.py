@@ -395,3 +395,11 @@ def test_side_tables_are_broadcast_by_size_check(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
     assert 0 < measured_bytes(lc.sales_headers(read_first_lines(spark, root, "vendas"))) < 1000
+
+
+def test_size_settings_parse():
+    from salesmart.sources.landing import size_in_bytes
+
+    assert size_in_bytes("4194304", 1) == 4194304
+    assert size_in_bytes("4m", 1) == 4 << 20 and size_in_bytes("8MB", 1) == 8 << 20
+    assert size_in_bytes("nonsense", 7) == 7

@@ -403,3 +403,23 @@ def test_size_settings_parse():
     assert size_in_bytes("4194304", 1) == 4194304
     assert size_in_bytes("4m", 1) == 4 << 20 and size_in_bytes("8MB", 1) == 8 << 20
     assert size_in_bytes("nonsense", 7) == 7
+
+
+@pytest.mark.parametrize("folder_name", ["small", "odd"])
+def test_landing_operators_match_reference_sql(spark, request, folder_name):
+    from salesmart.operators import landing_csv_sql as q
+    from salesmart.operators.revenue import target_attainment
+    from salesmart.plans import jobs
+
+    folder = request.getfixturevalue(folder_name)
+    lines = t.landing_lines(spark, folder)
+    sales, _ = lc.load_sales_lines(lines)
+    goals, _ = lc.load_target_lines(lines)
+    assert_matches_sql(sales, folder, q.INGEST_SALES_SQL)
+    assert_matches_sql(goals, folder, q.INGEST_TARGETS_SQL)
+    assert_matches_sql(lc.quarantine_sales_lines(lines)[1], folder, q.QUARANTINE_SALES_LINES_SQL)
+    assert_matches_sql(lc.quarantine_target_lines(lines)[1], folder, q.QUARANTINE_TARGET_LINES_SQL)
+    assert_matches_sql(lc.quarantine_sales_lines(lines)[0], folder, q.PASSING_SALES_LINES_SQL)
+    assert_matches_sql(target_attainment(sales, goals), folder, q.END_TO_END_ATTAINMENT_SQL)
+    assert_matches_sql(jobs.revenue_by_channel(spark, folder), folder, q.REVENUE_BY_CHANNEL_SQL)
+    assert_matches_sql(lc.infer_column_types(lines), folder, q.CSV_SCAN_INFERRED_SQL)

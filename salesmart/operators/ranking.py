@@ -57,14 +57,39 @@ def top_products_by_revenue(sales: DataFrame, top: int = TOP_PRODUCTS) -> DataFr
     )
 
 
+_WHOLE = T.DecimalType(38, 0)
+_SHIFT = 10**18
+
+
+def _divmod(num, den):
+    """(floor(num / den), remainder) of non-negative whole decimals, exactly.
+
+    Spark's decimal division rounds its quotient, so its floor can be one too
+    high; the remainder's sign corrects it.
+    """
+    q0 = F.floor(num / den).cast(_WHOLE)
+    r0 = (num - q0 * den).cast(_WHOLE)
+    q = F.when(r0 < 0, q0 - 1).otherwise(q0).cast(_WHOLE)
+    r = F.when(r0 < 0, r0 + den).otherwise(r0).cast(_WHOLE)
+    return q, r
+
+
 def attainment_ratio(revenue: str = "receita_total", target: str = "meta_receita"):
-    """Revenue / target as decimal(38,18).
+    """An exact sort key for revenue / target (positive target, non-negative revenue).
 
-    Operands are bounded to decimal(20,2) so the quotient keeps 18 decimal
-    places; two different ratios of targets up to 10^7 then never round to
-    the same key, which makes the order exact.
+    The key is (integer part, first 18 decimals, next 18 decimals) of the
+    quotient, computed by long division on whole cents.  Targets are below
+    10^16 with two decimals, so two different ratios differ by at least
+    10^-36 and 36 truncated decimals order them exactly.  Negative revenue
+    (refunds above sales) gets the negated key of its absolute value.
     """
-    return F.try_divide(F.col(revenue).cast(T.DecimalType(20, 2)), F.col(target).cast(T.DecimalType(20, 2)))
+    cents = (F.abs(F.col(revenue)) * 100).cast(_WHOLE)
+    goal = (F.col(target) * 100).cast(_WHOLE)
+    whole, rest = _divmod(cents, goal)
+    first, rest = _divmod((rest * F.lit(_SHIFT)).cast(_WHOLE), goal)
+    second, _ = _divmod((rest * F.lit(_SHIFT)).cast(_WHOLE), goal)
+    sign = F.when(F.col(revenue) < 0, F.lit(-1)).otherwise(F.lit(1))
+    return F.struct((sign * whole).alias("q"), (sign * first).alias("f1"), (sign * second).alias("f2"))
 
 
 def attainment_rank(sales: DataFrame, targets: DataFrame) -> DataFrame:
@@ -72,9 +97,13 @@ def attainment_rank(sales: DataFrame, targets: DataFrame) -> DataFrame:
     pairs = join_targets(revenue_by_product(sales), targets).where(
         F.col("receita_total").isNotNull() & (F.col("meta_receita") > 0)
     )
-    keyed = pairs.withColumn("_razao", attainment_ratio())
-    return rank_descending(keyed, "_razao").select(
-        "produto", as_double("_razao").alias("razao"), F.col("posicao").cast("bigint").alias("posicao")
+    keyed = pairs.withColumn("_chave", attainment_ratio())
+    ranked = rank_descending(keyed, "_chave")
+    return ranked.select(
+        "produto",
+        # Whole cents convert to double exactly, so the ratio is one correctly rounded division.
+        ((F.col("receita_total") * 100).cast("double") / (F.col("meta_receita") * 100).cast("double")).alias("razao"),
+        F.col("posicao").cast("bigint").alias("posicao"),
     )
 
 

@@ -150,3 +150,21 @@ def test_flat_daily_revenue_has_zero_slope(spark):
     sales = spark.createDataFrame(rows, SALES_SCHEMA)
     got = calendar.revenue_trend_forecast(sales).first()
     assert got.inclinacao == 0.0 and got.receita_projetada == 20.0 + 10.0 * 1
+
+
+def test_attainment_rank_orders_ratios_exactly(spark):
+    # Ratios that agree to many decimals, large targets, ties and negative revenue.
+    pairs = [
+        ("a", "1.00", "3.00"), ("b", "333333333333.33", "999999999999.99"), ("c", "2.00", "6.00"),
+        ("d", "10000000.00", "30000000.01"), ("e", "-5.00", "10.00"), ("f", "-5.00", "20.00"), ("g", "0.00", "1.00"),
+        ("h", "99999999999999.99", "99999999999999.98"),
+    ]
+    sales = _sales(spark, [(p, 1, r) for p, r, _ in pairs])
+    targets = _targets(spark, [(p, m) for p, _, m in pairs])
+    got = {r.produto: r.posicao for r in ranking.attainment_rank(sales, targets).collect()}
+    exact = {p: Decimal(r) / Decimal(m) for p, r, m in pairs}
+    from fractions import Fraction
+
+    frac = {p: Fraction(Decimal(r)) / Fraction(Decimal(m)) for p, r, m in pairs}
+    want = {p: 1 + sum(1 for q in frac if frac[q] > frac[p]) for p in frac}
+    assert got == want, (got, want, exact)

@@ -40,6 +40,7 @@ def _replies(spark, choices_list):
 
 
 def test_reply_cases(spark):
+    # Made-up generator replies covering every validation branch.
     ok = json.dumps({"sql": "SELECT 1", "explanation": "um"})
     cases = [
         [ok],

@@ -92,6 +92,7 @@ def test_golden_sample(spark):
 
 
 def test_edge_cases(spark):
+    # Made-up products, one per rule.
     sales = [("tie", 3, "0.70"), ("short", 1, "9.99"), ("part_null", 2, "5.00"), ("part_null", None, "5.00"),
              ("all_null", 1, None), ("null_target", 1, "5.00"), ("refund", 3, "4.00"), ("refund", -1, "4.00"),
              ("dup", 1, "10.00"), ("no_target", 1, "1.00"), (None, 1, "1.00"), ("Pão", 1, "1.00")]

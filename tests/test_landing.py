@@ -423,3 +423,13 @@ def test_landing_operators_match_reference_sql(spark, request, folder_name):
     assert_matches_sql(target_attainment(sales, goals), folder, q.END_TO_END_ATTAINMENT_SQL)
     assert_matches_sql(jobs.revenue_by_channel(spark, folder), folder, q.REVENUE_BY_CHANNEL_SQL)
     assert_matches_sql(lc.infer_column_types(lines), folder, q.CSV_SCAN_INFERRED_SQL)
+
+
+def test_folder_without_csv_files_loads_an_empty_table(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    _write(root, "vendas/d/leia-me.txt", "not a landing file")
+    db = f"empty_{os.getpid()}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tempfile.mkdtemp(prefix='db-')}'")
+    res = ingest.ingest_sales(spark, root, db)
+    assert res.table.count() == 0 and res.rejected.count() == 0
+    assert res.table.columns == lc.SALES_OUTPUT

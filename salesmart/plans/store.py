@@ -40,41 +40,58 @@ def _exists(spark: SparkSession, db: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{db}.{table}")
 
 
-def store_table(df: DataFrame, table: str, description: str | None = None, database: str | None = None) -> DataFrame:
-    """Replace ``table`` with the rows of ``df`` and set its description; return the stored table."""
+def _partition_columns(spark: SparkSession, db: str, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(f"{db}.{table}") if c.isPartition]
+
+
+def store_table(
+    df: DataFrame, table: str, description: str | None = None, database: str | None = None,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Replace ``table`` with the rows of ``df`` and set its description; return the stored table.
+
+    With ``partition_by`` the version is written in one folder per value of
+    those columns, so filters on them read only the matching folders.
+    """
     spark = df.sparkSession
     db, name = _qualified(spark, table, database)
     path = new_version_path(spark, table, db)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     if _exists(spark, db, table):
         current = spark.catalog.getTable(f"{db}.{table}")
         if current.tableType != "EXTERNAL":
             raise RuntimeError(f"{db}.{table} is a {current.tableType} table not managed by store_table")
-        if spark.table(name).schema == spark.read.parquet(path).schema:
+        same_layout = _partition_columns(spark, db, table) == list(partition_by or [])
+        if same_layout and spark.table(name).schema == spark.read.parquet(path).schema:
             # Same columns: one catalog call moves the table to the new version.
             spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
-            spark.sql(f"REFRESH TABLE {name}")
         else:
             spark.sql(f"DROP TABLE {name}")
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION :path", args={"path": path})
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION :path", args={"path": path})
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {name}")
     if description is not None:
         spark.sql(f"COMMENT ON TABLE {name} IS :description", args={"description": description})
     return spark.table(name)
 
 
-def append_table(df: DataFrame, table: str, database: str | None = None) -> DataFrame:
+def append_table(df: DataFrame, table: str, database: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows of ``df`` to ``table`` (created on first use); return the stored table.
 
-    The append is one Spark write job, whose commit makes its files visible
-    all at once.
+    Columns are matched by name.  The append is one Spark write job, whose
+    commit makes its files visible all at once.
     """
     spark = df.sparkSession
     db, name = _qualified(spark, table, database)
     if not _exists(spark, db, table):
-        return store_table(df, table, database=db)
-    df.write.mode("append").insertInto(name)
+        return store_table(df, table, database=db, partition_by=partition_by)
+    df.select(*spark.table(name).columns).write.mode("append").insertInto(name)
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 

@@ -44,3 +44,16 @@ def test_schema_may_change_between_versions_and_append_adds(spark, database):
     assert spark.table(f"{database}.m").columns == ["texto"]
     append_table(spark.range(3).select(F.col("id").cast("string").alias("texto")), "m", database)
     assert spark.table(f"{database}.m").count() == 5
+
+
+def test_partitioned_store_prunes_and_appends_by_name(spark, database):
+    rows = spark.range(12).select(F.col("id"), (F.col("id") % 3).alias("mes"))
+    store_table(rows, "p", "particionada", database, partition_by=["mes"])
+    q = spark.table(f"{database}.p").where("mes = 1")
+    assert q.count() == 4
+    assert "PartitionFilters: [isnotnull(mes" in q._jdf.queryExecution().executedPlan().toString()
+    store_table(rows.where("id < 6"), "p", "de novo", database, partition_by=["mes"])
+    assert spark.table(f"{database}.p").count() == 6
+    append_table(spark.range(3).select((F.lit(7)).cast("long").alias("mes"), F.col("id")), "p", database)
+    got = sorted((r.id, r.mes) for r in spark.table(f"{database}.p").where("mes = 7").collect())
+    assert got == [(0, 7), (1, 7), (2, 7)]

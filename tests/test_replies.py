@@ -202,3 +202,18 @@ def test_flagship_as_sql_model_equals_the_dataframe_flagship(spark, small):
     a = sorted(map(tuple, sql_model(spark, TARGET_ATTAINMENT_MODEL_SQL, tables).collect()), key=repr)
     b = sorted(map(tuple, target_attainment(t.sales(spark, small), t.targets(spark, small)).collect()), key=repr)
     assert a == b and len(a) > 0
+
+
+def test_sql_model_blocks_direct_file_reads_and_substitution(spark, small):
+    tables = {"raw_vendas": t.sales(spark, small), "raw_metas": t.targets(spark, small)}
+    path = os.path.join(small, "metas.parquet")
+    with pytest.raises(Exception):
+        sql_model(spark, f"SELECT * FROM parquet.`{path}`", tables)
+    spark.conf.set("salesmart.test.table", "raw_metas")
+    try:
+        with pytest.raises(Exception):
+            sql_model(spark, "SELECT * FROM ${salesmart.test.table}", tables)
+    finally:
+        spark.conf.unset("salesmart.test.table")
+    assert spark.conf.get("spark.sql.runSQLOnFiles", "true") == "true"
+    assert spark.sql(f"SELECT COUNT(*) AS n FROM parquet.`{path}`").first().n == t.targets(spark, small).count()

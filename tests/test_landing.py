@@ -433,3 +433,23 @@ def test_folder_without_csv_files_loads_an_empty_table(spark):
     res = ingest.ingest_sales(spark, root, db)
     assert res.table.count() == 0 and res.rejected.count() == 0
     assert res.table.columns == lc.SALES_OUTPUT
+
+
+def test_flow_stops_on_a_failing_step_and_keeps_the_old_result(spark):
+    from salesmart.plans import flow
+    from salesmart.plans.models import RefusedSQL
+    from salesmart.plans.store import table_description
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    _write(root, "vendas/d/a.csv", "id,data,produto,quantidade,preco_unitario\n1,2026-01-01,x,2,5.00")
+    _write(root, "metas/d/m.csv", "produto,meta_receita\nx,10.00")
+    db = f"flow_{os.getpid()}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tempfile.mkdtemp(prefix='db-')}'")
+    first = [tuple(r) for r in flow.run_flow(spark, root, db, description="primeira").result.collect()]
+    assert first == [("x", 10.0, 10.0, "SIM")]
+    with pytest.raises(RefusedSQL):
+        flow.run_flow(spark, root, db, sql="DROP TABLE raw_vendas", description="segunda")
+    assert [tuple(r) for r in spark.table(f"{db}.vendas_agregadas").collect()] == first
+    assert table_description(spark, "vendas_agregadas", db) == "primeira"
+    again = flow.run_flow(spark, root, db, sql="SELECT produto, COUNT(*) AS n FROM raw_vendas GROUP BY produto", description="modelo")
+    assert [tuple(r) for r in again.result.collect()] == [("x", 1)]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected
-from salesmart.llm.words import mixed, shingle_hashes, word_hashes
+from salesmart.llm.words import in_slices, mixed, shingle_hashes, word_hashes
 from salesmart.session import freeze
 from salesmart.sources.tables import read_table
 
@@ -91,7 +91,7 @@ def _sets(texts: pa.Array, size: int):
 
 def _profile(docs: DataFrame, size: int) -> DataFrame:
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [(len(e), node) for e, node in _sets(batch["text"], size)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([n for n, _ in found], pa.int64()), pa.array([x for _, x in found], pa.int64())], ["doc_id", "n_shingles", "node"])
 
@@ -103,16 +103,13 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches):
         signatures, seen = Signatures(percent), set()
-        for batch in batches:
+        for batch in in_slices(batches):
             nodes, found = [], []
             for elements, node in _sets(batch["text"], size):
                 if node is not None and node not in seen:
                     seen.add(node)
                     found.append(signatures.of(elements))
                     nodes.append(np.full(len(found[-1]), node))
-                if len(nodes) >= 2000:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))], ["signature", "node"])
-                    nodes, found = [], []
             if nodes:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))], ["signature", "node"])
 
@@ -134,16 +131,15 @@ def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
 
     def run(batches):
         seen = set()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                rows = []
-                for elements, node in _sets(batch["text"].slice(start, 500), size):
-                    if node is not None and node not in seen and sent.value[node % BITMAP // 32] >> (node % 32) & 1:
-                        seen.add(node)
-                        counts = np.minimum(np.bincount((elements % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH), 255)
-                        rows.append((node, len(elements), counts.astype(np.uint8).tobytes(), elements.tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["node", "n", "sketch", "elements"])
+        for batch in in_slices(batches):
+            rows = []
+            for elements, node in _sets(batch["text"], size):
+                if node is not None and node not in seen and sent.value[node % BITMAP // 32] >> (node % 32) & 1:
+                    seen.add(node)
+                    counts = np.minimum(np.bincount((elements % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH), 255)
+                    rows.append((node, len(elements), counts.astype(np.uint8).tobytes(), elements.tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["node", "n", "sketch", "elements"])
 
     found = docs.select("text").mapInArrow(run, "node long, n long, sketch binary, elements binary")
     return found.join(nodes, "node", "left_semi").groupBy("node").agg(*[F.first(c).alias(c) for c in ("n", "sketch", "elements")])

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.words import in_slices
 from salesmart.session import freeze
 from salesmart.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def learn(labelled: DataFrame, entries: int = 100_000) -> tuple[list[str], list[
                 ["lang", "size", "token", "n"],
             )
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
                 seen.update((lang, word) for word in WORD.findall((text or "").lower()))
                 if len(seen) > 100_000:
@@ -97,7 +98,7 @@ def identify(df: DataFrame, langs: list[str], model: list[dict[str, np.ndarray]]
 
     def run(batches):
         known: dict[str, np.ndarray | None] = {}
-        for batch in batches:
+        for batch in in_slices(batches):
             best, score = [], []
             for text in batch[text_col].to_pylist():
                 words = Counter(WORD.findall((text or "").lower()))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import mixed, word_hashes
+from salesmart.llm.words import in_slices, mixed, word_hashes
 from salesmart.sources.tables import read_table
 
 SOURCE_BITS = 64  # more sources share bits, which only makes the rule stricter
@@ -79,7 +79,7 @@ def measured(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     """(doc_id, source, size, duplicates): words per text plus one end mark, and a number shared by texts of equal words."""
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             words, starts = word_hashes(batch["text"])
             place = mixed(np.arange(len(words), dtype=np.uint64) - np.repeat(starts[:-1], np.diff(starts)).astype(np.uint64))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words ^ place), dtype=np.uint64)])

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import mixed, word_hashes
+from salesmart.llm.words import in_slices, mixed, word_hashes
 from salesmart.session import freeze
 from salesmart.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def bucket_counts(df: DataFrame, text_col: str, buckets: int) -> np.ndarray:
 
     def run(batches):
         total = np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             total += np.bincount(_features(batch["text"], buckets)[0], minlength=buckets)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
@@ -55,7 +55,7 @@ def log_weights(df: DataFrame, target: np.ndarray, raw: np.ndarray, text_col: st
     others = [c for c in df.columns if c != "log_weight"]
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches):
             buckets, starts = _features(batch[text_col], len(ratio))
             sums = np.concatenate([[0.0], np.cumsum(ratio[buckets])])
             weight = pa.array(sums[starts[1:]] - sums[starts[:-1]])

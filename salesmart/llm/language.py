@@ -30,8 +30,11 @@ def grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-def learn(labelled: DataFrame, entries: int = 100_000) -> tuple[list[str], list[dict[str, np.ndarray]]]:
-    """Languages, and for words (first) and n-grams of each size the log frequency per language.
+Model = list[tuple[dict[str, int], np.ndarray]]
+
+
+def learn(labelled: DataFrame, entries: int = 20_000) -> tuple[list[str], Model]:
+    """Languages, and for words (first) and n-grams of each size their rows in a table of log frequency per language.
 
     ``labelled`` has (text, lang).  The ``entries`` most frequent words and n-grams
     of each size form the model, which bounds it for any amount of text.
@@ -70,22 +73,24 @@ def learn(labelled: DataFrame, entries: int = 100_000) -> tuple[list[str], list[
     for rows in top:
         table = np.array([[row["by_lang"].get(lang, 0) for lang in langs] for row in rows], float).reshape(len(rows), len(langs))
         logs = np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(rows) + 1)))
-        model.append(dict(zip([row["token"] for row in rows], logs)))
+        model.append(({row["token"]: i for i, row in enumerate(rows)}, logs))
     return langs, model
 
 
-def word_score(word: str, model: list[dict[str, np.ndarray]]) -> np.ndarray | None:
+def word_score(word: str, model: Model) -> np.ndarray | None:
     """Log frequency of a word per language, from the word itself or its longest known n-grams."""
-    if word in model[0]:
-        return model[0][word]
+    rows, logs = model[0]
+    if word in rows:
+        return logs[rows[word]]
     for size in range(LONGEST, 0, -1):
-        known = [model[size][gram] for gram in grams(word, size) if gram in model[size]]
+        rows, logs = model[size]
+        known = [rows[gram] for gram in grams(word, size) if gram in rows]
         if known:
-            return np.mean(known, axis=0)
+            return logs[known].mean(axis=0)
     return None
 
 
-def identify(df: DataFrame, langs: list[str], model: list[dict[str, np.ndarray]], text_col: str = "text", remembered: int = 200_000) -> DataFrame:
+def identify(df: DataFrame, langs: list[str], model: Model, text_col: str = "text", remembered: int = 200_000) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability (0 to 1) of that language among the learned ones.
 
     A text that is null or has no letter gets ``und`` with score 0, as does every text
@@ -121,7 +126,7 @@ def identify(df: DataFrame, langs: list[str], model: list[dict[str, np.ndarray]]
     return df.select(*others).mapInArrow(run, ", ".join([*schema, "lang_pred string", "score double"]))
 
 
-def learn_from_documents(df: DataFrame, labelled_rows: int = 20_000) -> tuple[list[str], list[dict[str, np.ndarray]]]:
+def learn_from_documents(df: DataFrame, labelled_rows: int = 20_000) -> tuple[list[str], Model]:
     """Learn from (doc_id, text, lang), using about ``labelled_rows`` rows with a language, chosen by a hash of the id."""
     labelled = df.where(F.col("lang").isNotNull())
     share = max(1, -(-labelled.select("lang").count() // labelled_rows))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from salesmart.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-LONGEST = 5
+LONGEST = 4
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -30,11 +31,12 @@ def grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-Model = list[tuple[dict[str, int], np.ndarray]]
+# Row numbers of words (first) and of n-grams of each size, and the log frequency per language of every row.
+Model = tuple[list[dict[str, int]], np.ndarray]
 
 
 def learn(labelled: DataFrame, entries: int = 20_000) -> tuple[list[str], Model]:
-    """Languages, and for words (first) and n-grams of each size their rows in a table of log frequency per language.
+    """Languages, and the log frequency per language of known words and n-grams.
 
     ``labelled`` has (text, lang).  The ``entries`` most frequent words and n-grams
     of each size form the model, which bounds it for any amount of text.
@@ -69,25 +71,34 @@ def learn(labelled: DataFrame, entries: int = 20_000) -> tuple[list[str], Model]
     per_token = freeze(per_token.agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")))
     top = [per_token.where(F.col("size") == s).orderBy(F.desc("total"), "token").limit(entries).collect() for s in range(LONGEST + 1)]
     langs = sorted({lang for row in top[1] for lang in row["by_lang"]})
-    model = []
+    rows_of, logs, start = [], [], 0
     for rows in top:
         table = np.array([[row["by_lang"].get(lang, 0) for lang in langs] for row in rows], float).reshape(len(rows), len(langs))
-        logs = np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(rows) + 1)))
-        model.append(({row["token"]: i for i, row in enumerate(rows)}, logs))
-    return langs, model
+        logs.append(np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(rows) + 1))))
+        rows_of.append({row["token"]: start + i for i, row in enumerate(rows)})
+        start += len(rows)
+    # The last row, all zero, answers for words of which nothing is known.
+    return langs, (rows_of, np.concatenate([*logs, np.zeros((1, len(langs)))]))
 
 
-def word_score(word: str, model: Model) -> np.ndarray | None:
-    """Log frequency of a word per language, from the word itself or its longest known n-grams."""
-    rows, logs = model[0]
-    if word in rows:
-        return logs[rows[word]]
+def evidence(word: str, rows_of: list[dict[str, int]]) -> list[int]:
+    """Rows that score a word: its own, or those of its longest known n-grams; none if nothing is known."""
+    if word in rows_of[0]:
+        return [rows_of[0][word]]
     for size in range(LONGEST, 0, -1):
-        rows, logs = model[size]
-        known = [rows[gram] for gram in grams(word, size) if gram in rows]
+        known = [rows_of[size][gram] for gram in grams(word, size) if gram in rows_of[size]]
         if known:
-            return logs[known].mean(axis=0)
-    return None
+            return known
+    return []
+
+
+def _means(table: np.ndarray, rows: list[list[int]], weights: np.ndarray | None = None) -> np.ndarray:
+    """Mean (or, with weights, weighted sum) of the table's rows named by each non-empty list."""
+    sizes = np.array([len(r) for r in rows])
+    picked = table[np.fromiter(chain.from_iterable(rows), np.int64, sizes.sum())]
+    picked = picked if weights is None else picked * weights[:, None]
+    sums = np.add.reduceat(picked, np.cumsum(sizes) - sizes)
+    return sums / sizes[:, None] if weights is None else sums
 
 
 def identify(df: DataFrame, langs: list[str], model: Model, text_col: str = "text", remembered: int = 200_000) -> DataFrame:
@@ -102,31 +113,33 @@ def identify(df: DataFrame, langs: list[str], model: Model, text_col: str = "tex
     others = [c for c in df.columns if c not in ("lang_pred", "score")]
 
     def run(batches):
-        known: dict[str, np.ndarray | None] = {}
+        rows_of, logs = sent.value
+        known: dict[str, int] = {}
+        scores = np.zeros((0, len(langs)))
         for batch in in_slices(batches):
-            best, score = [], []
-            for text in batch[text_col].to_pylist():
-                words = Counter(WORD.findall((text or "").lower()))
-                if not words or not langs:
-                    best.append(UNKNOWN)
-                    score.append(0.0)
-                    continue
-                if len(known) > remembered:
-                    known.clear()
-                for word in words.keys() - known.keys():
-                    known[word] = word_score(word, sent.value)
-                scored = [(known[word], n) for word, n in words.items() if known[word] is not None]
-                total = np.array([n for _, n in scored], float) @ np.array([v for v, _ in scored]) if scored else np.zeros(len(langs))
-                chance = np.exp(total - total.max())
-                best.append(langs[int(total.argmax())])
-                score.append(float(chance.max() / chance.sum()))
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array(best, pa.string()), pa.array(score, pa.float64())], [*others, "lang_pred", "score"])
+            best, score = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
+            counts = [Counter(WORD.findall((text or "").lower())) for text in batch[text_col].to_pylist()]
+            texts = [i for i, words in enumerate(counts) if words and langs]
+            if texts:
+                new = list(set().union(*counts) - known.keys())
+                if len(known) + len(new) > remembered:
+                    known, scores, new = {}, scores[:0], list(set().union(*counts))
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                if new:
+                    scores = np.concatenate([scores, _means(logs, [evidence(word, rows_of) or [len(logs) - 1] for word in new])])
+                often = np.fromiter(chain.from_iterable(counts[i].values() for i in texts), float)
+                total = _means(scores, [[known[word] for word in counts[i]] for i in texts], often)
+                chance = np.exp(total - total.max(axis=1, keepdims=True))
+                score[texts] = 1 / chance.sum(axis=1)
+                for i, lang in zip(texts, total.argmax(axis=1)):
+                    best[i] = langs[lang]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array(best, pa.string()), pa.array(score)], [*others, "lang_pred", "score"])
 
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*others).schema]
     return df.select(*others).mapInArrow(run, ", ".join([*schema, "lang_pred string", "score double"]))
 
 
-def learn_from_documents(df: DataFrame, labelled_rows: int = 20_000) -> tuple[list[str], Model]:
+def learn_from_documents(df: DataFrame, labelled_rows: int = 5_000) -> tuple[list[str], Model]:
     """Learn from (doc_id, text, lang), using about ``labelled_rows`` rows with a language, chosen by a hash of the id."""
     labelled = df.where(F.col("lang").isNotNull())
     share = max(1, -(-labelled.select("lang").count() // labelled_rows))

@@ -25,10 +25,9 @@ ARCS = 1 << 16
 
 def ring(spark: SparkSession, shards: int, points: int) -> DataFrame:
     """(arc, shard): the shard owning the first virtual node clockwise of each arc, at or after it."""
-    nodes = spark.range(shards * points).select(
-        (F.col("id") % shards).cast("int").alias("shard"),
-        F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(ARCS)).cast("int").alias("arc"),
-    )
+    # A node's place depends on its shard and number alone, so it stays when shards are added.
+    node = (F.col("id") % shards).cast("int"), F.floor(F.col("id") / shards)
+    nodes = spark.range(shards * points).select(node[0].alias("shard"), F.pmod(F.xxhash64(F.lit("node"), *node), F.lit(ARCS)).cast("int").alias("arc"))
     owners = nodes.groupBy("arc").agg(F.min("shard").alias("shard"))
     arcs = spark.range(ARCS).select(F.col("id").cast("int").alias("arc")).join(owners, "arc", "left")
     following = F.last("shard", ignorenulls=True).over(Window.orderBy(F.desc("arc")))

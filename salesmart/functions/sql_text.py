@@ -9,6 +9,8 @@ the first word is SELECT or WITH (any case), else 'not_a_query'.  Only
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def clean_sql(text: Column) -> Column:
     return _trim(F.regexp_replace(stripped, r";$", ""))
 
 
+def without_semicolons(sql: str) -> str:
+    """The text with its comments and literals as they are, but no semicolon outside them."""
+    return re.sub(_COMMENTS + "|;", lambda found: "" if found[0] == ";" else found[0], sql)
+
+
 def sql_verdict(text: Column) -> Column:
     cleaned = clean_sql(text)
     outside_quotes = F.regexp_replace(cleaned, _LITERAL, "")

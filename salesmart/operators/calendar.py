@@ -113,15 +113,16 @@ def revenue_trend_forecast(sales: DataFrame, start: _dt.date = FORECAST_START, e
     t_end = (end - start).days
     daily = daily_product_revenue(sales).select(
         "produto",
-        (F.unix_date("data") - F.lit(t0)).cast("double").alias("t"),
-        F.coalesce(as_double("receita_dia"), F.lit(0.0)).alias("y"),
+        (F.unix_date("data") - F.lit(t0)).alias("t"),
+        F.coalesce(F.col("receita_dia").cast("decimal(28,2)"), F.lit(0)).cast("decimal(28,2)").alias("y"),
     )
     per = daily.groupBy("produto").agg(
-        F.min("t").alias("t1"),
-        F.max("t").alias("t2"),
+        F.min("t").cast("double").alias("t1"),
+        F.max("t").cast("double").alias("t2"),
         F.count(F.lit(1)).alias("dias"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("y")).alias("sty"),
+        # Summed as decimals, so equal sales give equal sums in any order.
+        as_double(F.sum("y")).alias("sy"),
+        as_double(F.sum(F.col("t").cast("decimal(7,0)") * F.col("y"))).alias("sty"),
     ).where(F.col("dias") >= 2)
     t1, t2 = F.col("t1"), F.col("t2")
     n = t2 - t1 + 1

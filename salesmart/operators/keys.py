@@ -64,8 +64,11 @@ def variant_revenue_at_risk(sales: DataFrame, targets: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("chave", normalized_key("produto_meta"))
     )
-    j = goal.join(sold, on="chave", how="inner")
+    # A sales name that is itself a target name is found by the exact join, so it is no variant.
+    has_target = goal.select(F.col("produto_meta").alias("produto"), F.lit(True).alias("tem_meta"))
+    j = goal.join(sold.join(has_target, on="produto", how="left"), on="chave", how="inner")
     exact = F.col("produto") == F.col("produto_meta")
+    j = j.where(exact | F.col("tem_meta").isNull())
     return (
         j.groupBy("produto_meta", "chave")
         .agg(
@@ -102,7 +105,7 @@ SELECT m.produto_meta, m.chave,
        CAST(SUM(CASE WHEN r.produto = m.produto_meta THEN r.receita END) AS DECIMAL(38,2)) AS receita_exata,
        CAST(SUM(CASE WHEN r.produto <> m.produto_meta THEN r.receita END) AS DECIMAL(38,2)) AS receita_variantes,
        COUNT(CASE WHEN r.produto <> m.produto_meta THEN 1 END) AS nomes_variantes
-FROM m JOIN r ON r.chave = m.chave
+FROM m JOIN r ON r.chave = m.chave AND (r.produto = m.produto_meta OR r.produto NOT IN (SELECT produto_meta FROM m))
 GROUP BY m.produto_meta, m.chave
 HAVING COUNT(CASE WHEN r.produto <> m.produto_meta THEN 1 END) > 0
 """

@@ -54,9 +54,12 @@ def build_prompts(requests: DataFrame, tables: Mapping[str, T.StructType]) -> Da
 Generator = Callable[[str], Sequence[str | None] | None]
 
 
-def generate(prompts: DataFrame, generator_factory: Callable[[], Generator]) -> DataFrame:
+def generate(prompts: DataFrame, generator_factory: Callable[[], Generator], tasks: int | None = None) -> DataFrame:
     """(request_id, choices) for every prompt; a null prompt is not sent and gets null choices.
 
+    Prompts are spread over ``tasks`` tasks, each with its own generator and one call at a
+    time; by default as many as the cluster runs at once.
+
     Calls have side effects (cost, rate limits): store the result before
     reading it twice, since every action on this DataFrame calls the
     generator again.
@@ -74,7 +77,8 @@ def generate(prompts: DataFrame, generator_factory: Callable[[], Generator]) ->
                     out.append(None if choices is None else list(choices))
             yield pd.DataFrame({"request_id": pdf["request_id"], "choices": out})
 
-    return prompts.select("request_id", "prompt").mapInPandas(run, "request_id long, choices array<string>")
+    spread = prompts.select("request_id", "prompt").repartition(tasks or prompts.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInPandas(run, "request_id long, choices array<string>")
 
 
 def reply_json(sql: str, explanation: str) -> str:

@@ -25,7 +25,16 @@ def first_choice(choices: str | Column = "choices") -> Column:
 
 
 def _reply_json(choices: str | Column = "choices") -> Column:
-    return F.try_parse_json(first_choice(choices))
+    """The first choice as a variant; null unless the text is exactly one JSON value.
+
+    The JSON reader stops after the first value and ignores what follows it.  So the
+    text is read as the first element of a list that ends with the text's digest: the
+    digest is only found in second place when nothing else stands in between.
+    """
+    text = first_choice(choices)
+    digest = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _is_string(v: Column, path: str) -> Column:

@@ -1,8 +1,8 @@
 """Approximate answers in bounded memory, and a per-product random sample.
 
-* distinct products per day: HyperLogLog++ (``approx_count_distinct``);
+* distinct products per day: HyperLogLog sketches (``hll_sketch_agg``);
 * line-revenue quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* frequent products: a mergeable Misra-Gries summary per task;
+* frequent products: mergeable top-k sketches (``approx_top_k_accumulate``);
 * stratified sample: exact per-product sizes without ranking whole products.
 
 All of them aggregate partial states on the map side, so a product holding
@@ -11,9 +11,6 @@ a third of the rows is summarised by many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +19,17 @@ from salesmart.operators.joins import broadcast_if_small
 from salesmart.session import freeze
 from salesmart.sources.tables import SALES_COLUMNS
 
-# Relative standard deviation of the distinct-count sketch (errors beyond
-# five of these are vanishingly rare).
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's buckets.
+DISTINCT_BUCKETS_LOG2 = 14
 # Rank accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_products_by_day(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_products_by_day(sales: DataFrame, buckets_log2: int = DISTINCT_BUCKETS_LOG2) -> DataFrame:
     return (
         sales.where(F.col("data").isNotNull())
         .groupBy("data")
-        .agg(F.approx_count_distinct("produto", rsd).cast("double").alias("produtos"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("produto", buckets_log2)), F.lit(0)).cast("double").alias("produtos"))
     )
 
 
@@ -46,40 +42,29 @@ def approx_line_revenue_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACC
     )
 
 
-# Counters per task of the heavy-hitter summary; each count is low by at
-# most (rows of the table) / (COUNTERS + 1).
-COUNTERS = 2000
-
-
-def misra_gries(values: Iterator[pd.Series], counters: int) -> dict:
-    """Misra-Gries summary of a stream of value batches, holding at most ``counters`` keys between batches."""
-    counts: dict = {}
-    for batch in values:
-        for name, c in batch.dropna().value_counts().items():
-            counts[name] = counts.get(name, 0) + int(c)
-        if len(counts) > counters:
-            cut = sorted(counts.values(), reverse=True)[counters]
-            counts = {name: c - cut for name, c in counts.items() if c > cut}
-    return counts
+# Products tracked by each heavy-hitter sketch, and groups of tasks whose
+# sketches are combined before the last step.
+TRACKED = 10_000
+SKETCH_GROUPS = 64
 
 
-def frequent_products(sales: DataFrame, report_share: float = 0.0075, counters: int = COUNTERS) -> DataFrame:
+def frequent_products(sales: DataFrame, report_share: float = 0.0075, tracked: int = TRACKED) -> DataFrame:
     """Products whose estimated row count exceeds ``report_share`` of all rows.
 
-    Each task summarises its rows into at most ``counters`` counters; the
-    summaries (bounded by counters x tasks) are added per product.  With
-    2000 counters every product above 1 % of the rows is reported, none
-    below 0.5 %, and each estimate is within 0.05 % of the row count.
+    Each task keeps at most ``tracked`` counters, and sketches are combined in
+    two steps, so memory is bounded for any number of products.  Every product
+    above 1 % of the rows is reported, none below 0.5 %, and each estimate is
+    within 0.05 % of the row count.
     """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = misra_gries((b["produto"] for b in batches), counters)
-        yield pd.DataFrame({"produto": pd.Series(list(counts.keys()), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
-
-    summaries = sales.select("produto").mapInPandas(summarize, "produto string, n long")
     total = sales.agg(F.count(F.lit(1)).cast("double")).scalar()
-    estimates = summaries.groupBy("produto").agg(F.sum("n").cast("double").alias("linhas_aprox"))
-    return estimates.where(F.col("linhas_aprox") > total * F.lit(report_share)).select("produto", "linhas_aprox")
+    named = sales.where(F.col("produto").isNotNull()).select("produto", (F.spark_partition_id() % SKETCH_GROUPS).alias("_g"))
+    sketches = named.groupBy("_g").agg(F.expr(f"approx_top_k_accumulate(produto, {tracked})").alias("_s"))
+    at_most = int(1 / report_share) + 1
+    top = sketches.agg(F.expr(f"approx_top_k_combine(_s, {tracked})").alias("_s")).select(
+        F.explode(F.expr(f"approx_top_k_estimate(_s, {at_most})")).alias("_t")
+    )
+    estimates = top.select(F.col("_t.item").alias("produto"), F.col("_t.count").cast("double").alias("linhas_aprox"))
+    return estimates.where(F.col("linhas_aprox") > total * F.lit(report_share))
 
 
 # One row in SAMPLE_PER of each product is sampled (rounded up).

@@ -17,7 +17,7 @@ from salesmart.operators.sequence import with_next
 
 def operation(c: str | Column = "operacao") -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col))
+    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
 def valid_changes(changes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.revenue import target_attainment
 from salesmart.plans.ingest import ingest_sales, ingest_targets
-from salesmart.plans.models import sql_model
+from salesmart.plans.models import check_sql, sql_model
 from salesmart.plans.store import store_table
 
 RESULT_TABLE = "vendas_agregadas"
@@ -45,6 +45,8 @@ def run_flow(
     description: str | None = None,
     table: str = RESULT_TABLE,
 ) -> FlowResult:
+    if sql is not None:
+        check_sql(spark, sql)  # refused text must not cost the stored tables
     with ThreadPoolExecutor(max_workers=2) as pool:
         sales_job = pool.submit(ingest_sales, spark, landing_root, database)
         goals_job = pool.submit(ingest_targets, spark, landing_root, database)

@@ -37,7 +37,7 @@ def _stamp(replies: DataFrame, attempt) -> DataFrame:
 
 def model_key(sql: str = "sql"):
     """Name of the table that stores a model: a hash of its SQL text."""
-    return F.concat(F.lit("modelo_"), F.substring(F.sha2(F.col(sql), 256), 1, 16))
+    return F.concat(F.lit("modelo_"), F.sha2(F.col(sql), 256))
 
 
 def run_models(spark: SparkSession, accepted: DataFrame, tables: Mapping[str, DataFrame], database: str | None) -> DataFrame:
@@ -50,7 +50,7 @@ def run_models(spark: SparkSession, accepted: DataFrame, tables: Mapping[str, Da
             store_table(sql_model(spark, row.sql, tables), row.tabela, row.explanation, database)
             status.append((row.tabela, "stored", None))
         except Exception as exc:  # the model's own SQL failed; record it and go on
-            status.append((row.tabela, "failed", str(exc).splitlines()[0][:500]))
+            status.append((row.tabela, "failed", str(exc)))
     return spark.createDataFrame(status, "tabela string, situacao string, erro string")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.sql_text import clean_sql, sql_verdict
+from salesmart.functions.sql_text import sql_verdict, without_semicolons
 
 
 class RefusedSQL(ValueError):
@@ -15,11 +15,11 @@ class RefusedSQL(ValueError):
 
 
 def check_sql(spark: SparkSession, sql: str) -> str:
-    """Return the cleaned query text, or raise :class:`RefusedSQL` with the verdict."""
-    row = spark.range(1).select(sql_verdict(F.lit(sql)).alias("v"), clean_sql(F.lit(sql)).alias("q")).first()
-    if row.v != "query":
-        raise RefusedSQL(f"refused SQL text ({row.v})")
-    return row.q
+    """Return the text ready to run, comments and hints included, or raise :class:`RefusedSQL` with the verdict."""
+    verdict = spark.range(1).select(sql_verdict(F.lit(sql))).first()[0]
+    if verdict != "query":
+        raise RefusedSQL(f"refused SQL text ({verdict})")
+    return without_semicolons(sql)
 
 
 def sql_model(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -385,7 +385,7 @@ def test_side_tables_are_broadcast_by_size_check(spark, small):
     root = tempfile.mkdtemp(prefix="landing-")
     _write(root, "vendas/d/a.csv", "id,data,produto,quantidade,preco_unitario\n1,2026-01-01,x,1,1.00")
     saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
     try:
         heads = broadcast_if_small(lc.sales_headers(read_first_lines(spark, root, "vendas")))
         df = lc.check_sales_lines(read_lines(spark, root, "vendas"), heads)

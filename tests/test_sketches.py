@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import collections
 import math
-import random
 
-import pandas as pd
 import pytest
 
 from salesmart.operators import sketches
@@ -47,18 +45,6 @@ def test_quantiles_are_values_at_the_right_rank(spark, odd):
         assert _positions_ok(by[p], r.p50, 0.5) and _positions_ok(by[p], r.p90, 0.9)
 
 
-def test_misra_gries_bound():
-    rnd = random.Random(3)
-    stream = [f"p{int(rnd.paretovariate(1.1))}" for _ in range(50_000)]
-    batches = [pd.Series(stream[i : i + 1000]) for i in range(0, len(stream), 1000)]
-    summary = sketches.misra_gries(iter(batches), 50)
-    exact = collections.Counter(stream)
-    assert len(summary) <= 50
-    for name, c in exact.items():
-        est = summary.get(name, 0)
-        assert c - len(stream) / 51 <= est <= c
-
-
 @pytest.mark.parametrize("folder_name", ["small", "odd"])
 def test_frequent_products_bounds(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)

@@ -116,8 +116,8 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "signature long, node long")
 
 
-def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
-    """(node, n, sketch, elements) of the named sets, from one more reading of the texts.
+def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame, whole: bool) -> DataFrame:
+    """(node, n, held) of the named sets, from one more reading of the texts: ``whole`` sets or their sketches.
 
     A bitmap of fixed size tells tasks which sets are needed.  The few others that
     slip through are dropped by the join.
@@ -137,16 +137,18 @@ def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame) -> DataFrame:
                 if node is not None and node not in seen and sent.value[node % BITMAP // 32] >> (node % 32) & 1:
                     seen.add(node)
                     counts = np.minimum(np.bincount((elements % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH), 255)
-                    rows.append((node, len(elements), counts.astype(np.uint8).tobytes(), elements.tobytes()))
+                    rows.append((node, len(elements), (elements if whole else counts.astype(np.uint8)).tobytes()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["node", "n", "sketch", "elements"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["node", "n", "held"])
 
-    found = docs.select("text").mapInArrow(run, "node long, n long, sketch binary, elements binary")
-    return found.join(nodes, "node", "left_semi").groupBy("node").agg(*[F.first(c).alias(c) for c in ("n", "sketch", "elements")])
+    found = docs.select("text").mapInArrow(run, "node long, n long, held binary")
+    return found.join(nodes, "node", "left_semi").groupBy("node").agg(*[F.first(c).alias(c) for c in ("n", "held")])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(docs: DataFrame, size: int, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
+    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+    sets = freeze(_needed_sets(docs, size, nodes, whole=True))
 
     def run(batches):
         for batch in batches:
@@ -157,7 +159,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(keep, pa.bool_())), batch["b"].filter(pa.array(keep, pa.bool_()))], ["a", "b"])
 
-    of = lambda node, elements: sets.select(F.col("node").alias(node), F.col("elements").alias(elements))
+    of = lambda node, elements: sets.select(F.col("node").alias(node), F.col("held").alias(elements))
     return pairs.select("a", "b").join(of("a", "x"), "a").join(of("b", "y"), "b").mapInArrow(run, "a long, b long")
 
 
@@ -209,35 +211,32 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     docs = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     profile = freeze(_profile(docs, size))
-    ends = ["signature", F.min("node").alias("low"), F.max("node").alias("high")]
     signed = _signed(docs, size, percent)
     by = F.expr("min(node) over (partition by signature)"), F.expr("max(node) over (partition by signature)")
-    shared = freeze(signed.select(*ends[:1], "node", by[0].alias("low"), by[1].alias("high")).where("low < high").distinct())
+    shared = freeze(signed.select("signature", "node", by[0].alias("low"), by[1].alias("high")).where("low < high").distinct())
 
     # Groups with the same members say the same, so one signature stands for all of them.
     members = shared.groupBy("signature", "low", "high").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
     groups = freeze(members.groupBy("low", "high", "n", "sum").agg(F.min("signature").alias("signature")))
-    sets = freeze(_needed_sets(docs, size, shared.select("node").distinct()))
-    pairs = groups.where("n = 2").select(F.col("low").alias("a"), F.col("high").alias("b"))
+    sketches = _needed_sets(docs, size, shared.select("node").distinct(), whole=False).withColumnRenamed("held", "sketch")
 
-    # Larger groups are compared in cells of bounded size: every block of a group with every other.
+    # Groups are compared in cells of bounded size: every block of a group with every other.
     blocks = F.ceil(F.col("n") / CELL).cast("int")
-    rows = shared.select("signature", "node").join(groups.where("n > 2").select("signature", blocks.alias("blocks")), "signature")
+    rows = shared.select("signature", "node").join(groups.select("signature", blocks.alias("blocks")), "signature")
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     rows = rows.select("signature", "node", mine.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     rows = rows.select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node")
-    cells = freeze(rows.join(sets.select("node", "n", "sketch"), "node"))
+    cells = freeze(rows.join(sketches, "node"))
     load = F.pmod("cell", F.lit(max(1, cells.count() // (20 * CELL)))).alias("load")
 
-    first = freeze(pairs.unionByName(_likely(cells.select("*", F.col("node").alias("part"), load), percent, rest=False)).distinct())
-    links = freeze(_confirmed(first, sets, percent))
+    first = freeze(_likely(cells.select("*", F.col("node").alias("part"), load), percent, rest=False))
+    links = freeze(_confirmed(docs, size, first, percent))
     part = F.coalesce("root", "node").alias("part")
     parted = cells.join(connected(links), "node", "left").select("cell", "node", "n", "sketch", part, load)
     open_cells = parted.groupBy("cell").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("cell")
-    more = _likely(parted.join(open_cells, "cell", "left_semi"), percent, rest=True).join(first, ["a", "b"], "left_anti")
-    found = freeze(_confirmed(more, sets, percent))
-    if not found.isEmpty():
-        links = links.unionByName(found)
+    more = freeze(_likely(parted.join(open_cells, "cell", "left_semi"), percent, rest=True).join(first, ["a", "b"], "left_anti"))
+    if not more.isEmpty():
+        links = links.unionByName(freeze(_confirmed(docs, size, more, percent)))
     roots = connected(links)
 
     smallest = profile.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))

@@ -37,7 +37,7 @@ def prompt_tail(tables: Mapping[str, T.StructType]) -> str:
         "\n\nTabelas disponíveis:\n"
         + schema_text(tables)
         + "\n\nResponda somente com um objeto JSON com dois campos de texto: "
-        '"sql" (a consulta em Spark SQL) e "explanation" (uma explicação curta, em português, para a documentação). '
+        '"sql" (a consulta em Spark SQL) e "explanation" (o comentário, em português, que a tabela criada pela consulta vai receber). '
         "Não use blocos de código Markdown (```) nem texto fora do objeto JSON."
     )
 

@@ -62,14 +62,15 @@ def with_outcome(replies: DataFrame) -> DataFrame:
     return replies.withColumn("desfecho", reply_outcome())
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
-    """Accepted replies with the decoded ``sql`` and ``explanation`` (one row per input row)."""
+def parse_replies(replies: DataFrame, *more: str) -> DataFrame:
+    """Accepted replies with the decoded ``sql`` and ``explanation`` and the columns ``more`` (one row per input row)."""
     v = _reply_json()
     return with_outcome(replies).where(F.col("desfecho") == ACCEPTED).select(
         "request_id",
         "tentativa",
         F.try_variant_get(v, "$.sql", "string").alias("sql"),
         F.try_variant_get(v, "$.explanation", "string").alias("explanation"),
+        *more,
     )
 
 
@@ -109,6 +110,28 @@ def latest_accepted_model(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def share_accepted_models(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """The model that serves each request: its own, else the newest of an equal request, else none.
+
+    Requests are equal when their texts match after lower-casing, trimming and
+    making white-space runs one space; null and blank texts equal nothing.
+    """
+    runnable = parse_replies(replies, "recebido_em").where(sql_verdict(F.col("sql")) == "query")
+    own = runnable.groupBy("request_id").agg(F.max(F.struct("tentativa", "recebido_em", "sql", "explanation")).alias("own"))
+    text = F.btrim(F.regexp_replace(F.lower("requisito"), r"\s+", " "))
+    asked = requests.select("request_id", F.when(text != "", text).alias("pedido")).join(own, on="request_id", how="left")
+    newest = F.max(F.struct("own.recebido_em", "request_id", "own.sql", "own.explanation")).alias("shared")
+    models = asked.where(F.col("own").isNotNull() & F.col("pedido").isNotNull()).groupBy("pedido").agg(newest)
+    has_own = F.col("own").isNotNull()
+    return asked.join(models, on="pedido", how="left").select(
+        "request_id",
+        F.when(has_own, "own").when(F.col("shared").isNotNull(), "shared").otherwise("none").alias("fonte"),
+        F.when(has_own, F.col("request_id")).otherwise(F.col("shared.request_id")).alias("origem_id"),
+        F.when(has_own, F.col("own.sql")).otherwise(F.col("shared.sql")).alias("sql"),
+        F.when(has_own, F.col("own.explanation")).otherwise(F.col("shared.explanation")).alias("explanation"),
+    )
+
+
 def repeated_requirements(requests: DataFrame) -> DataFrame:
     """Request texts asked two or more times (exact text), with their ids in order."""
     return (
@@ -185,3 +208,19 @@ q AS (SELECT DISTINCT request_id, tentativa, sql, explanation FROM p
 SELECT request_id, tentativa, sql, explanation FROM q
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY tentativa DESC, sql DESC, explanation DESC) = 1
 """
+
+SHARE_ACCEPTED_MODELS_SQL = f"""
+WITH m AS ({LATEST_ACCEPTED_MODEL_SQL}),
+a AS (SELECT DISTINCT request_id, tentativa, recebido_em FROM respostas),
+q AS (SELECT r.request_id, nullif(trim(regexp_replace(lower(r.requisito), '\\s+', ' ', 'g')), '') AS pedido,
+             m.request_id IS NOT NULL AS has_own, m.sql, m.explanation, a.recebido_em
+      FROM requisitos r LEFT JOIN m ON m.request_id = r.request_id
+      LEFT JOIN a ON a.request_id = m.request_id AND a.tentativa = m.tentativa),
+b AS (SELECT * FROM q WHERE has_own AND pedido IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY pedido ORDER BY recebido_em DESC, request_id DESC) = 1)
+SELECT q.request_id, CASE WHEN q.has_own THEN 'own' WHEN b.request_id IS NOT NULL THEN 'shared' ELSE 'none' END AS fonte,
+       CASE WHEN q.has_own THEN q.request_id ELSE b.request_id END AS origem_id,
+       CASE WHEN q.has_own THEN q.sql ELSE b.sql END AS sql,
+       CASE WHEN q.has_own THEN q.explanation ELSE b.explanation END AS explanation
+FROM q LEFT JOIN b ON b.pedido = q.pedido
+"""

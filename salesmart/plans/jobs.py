@@ -7,10 +7,12 @@ the caller writes or collects it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import audit, calendar, keys, landing_csv, prompts, ranking, replies, revenue, sketches, targets
+from salesmart.operators import audit, calendar, keys, landing_csv, periods, prompts, ranking, replies, revenue, sketches, targets
 from salesmart.plans.flow import DEFAULT_DESCRIPTION, RESULT_TABLE
 from salesmart.plans.models import sql_model as run_sql_model
 from salesmart.plans.store import store_table
@@ -294,3 +296,27 @@ def stratified_sales_sample(spark: SparkSession, tables_dir: str, seed: int = 42
         *t.SALES_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     return sketches.stratified_sample(sales, seed=seed, row_key=["_file", "_row"])
+
+
+def monthly_target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products reached their target of each month."""
+    return periods.monthly_target_attainment(t.sales(spark, tables_dir), t.read_table(spark, tables_dir, "metas_mensais"))
+
+
+def period_target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which targets with a validity period were reached by the sales within it."""
+    return periods.period_target_attainment(t.sales(spark, tables_dir), t.read_table(spark, tables_dir, "metas_periodos"))
+
+
+# Month ends of the sales year, as the day that follows.
+MONTH_ENDS = [dt.date(2026, month, 1) for month in range(2, 13)] + [dt.date(2027, 1, 1)]
+
+
+def attainment_as_known(spark: SparkSession, tables_dir: str, dates: list[dt.date] = MONTH_ENDS) -> DataFrame:
+    """Every verdict as it stood at each date, from what had arrived by then."""
+    return periods.attainment_as_known(t.sales(spark, tables_dir), t.targets(spark, tables_dir), t.target_changes(spark, tables_dir), dates)
+
+
+def share_accepted_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model serving each request: its own, one of an equal request, or none."""
+    return replies.share_accepted_models(t.requests(spark, tables_dir), t.replies(spark, tables_dir))

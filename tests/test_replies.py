@@ -22,6 +22,7 @@ SQL_CASES = [
     (jobs.reject_replies, rp.REJECT_REPLIES_SQL),
     (jobs.reply_outcomes_by_day, rp.REPLY_OUTCOMES_BY_DAY_SQL),
     (jobs.repeated_requirements, rp.REPEATED_REQUIREMENTS_SQL),
+    (jobs.share_accepted_models, rp.SHARE_ACCEPTED_MODELS_SQL),
 ]
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import landing_csv as lc
 from salesmart.operators.joins import broadcast_if_small
-from salesmart.plans.store import append_table, store_table
-from salesmart.sources.landing import read_first_lines, read_lines
+from salesmart.plans.store import Version, append_table, publish, write_version
+from salesmart.sources.landing import read_heads_and_lines
 
 SALES_TABLE = "raw_vendas"
 TARGETS_TABLE = "raw_metas"
@@ -39,8 +39,9 @@ def _checked_lines(
     bind: Callable[[DataFrame], DataFrame], check: Callable[[DataFrame, DataFrame], DataFrame],
 ):
     """(per-file headers, typed lines) of one landing folder, persisted while in use."""
-    heads = bind(read_first_lines(spark, landing_root, folder)).persist()
-    checked = check(read_lines(spark, landing_root, folder), broadcast_if_small(heads)).persist()
+    first, lines = read_heads_and_lines(spark, landing_root, folder)
+    heads = bind(first).persist()
+    checked = check(lines, broadcast_if_small(heads)).persist()
     try:
         yield heads, checked
     finally:
@@ -48,28 +49,47 @@ def _checked_lines(
         heads.unpersist()
 
 
+@dataclass
+class WrittenLoad:
+    """A load whose tables are written but not shown yet."""
+
+    rows: Version
+    rejected: Version
+
+    def publish(self) -> LoadResult:
+        return LoadResult(publish(self.rows), publish(self.rejected))
+
+
+def write_sales(spark: SparkSession, landing_root: str, database: str | None = None, table: str = SALES_TABLE) -> WrittenLoad:
+    """The load of :func:`ingest_sales` without replacing any table yet."""
+    with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, lc.check_sales_lines) as (heads, checked):
+        rejected = write_version(lc.failed_files(checked, heads), f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
+        loaded = lc.rows_of_passing_files(checked, broadcast_if_small(rejected.rows.select("arquivo")), lc.SALES_OUTPUT)
+        return WrittenLoad(write_version(loaded, table, "Vendas carregadas dos arquivos CSV de entrada", database), rejected)
+
+
+def write_targets(spark: SparkSession, landing_root: str, database: str | None = None, table: str = TARGETS_TABLE) -> WrittenLoad:
+    """The load of :func:`ingest_targets` without replacing any table yet."""
+    with _checked_lines(spark, landing_root, "metas", lc.target_headers, lc.check_target_lines) as (heads, checked):
+        rejected = write_version(lc.failed_files(checked, heads), f"{table}_arquivos_recusados", "Arquivos de metas recusados e o motivo", database)
+        loaded = lc.rows_of_passing_files(checked, broadcast_if_small(rejected.rows.select("arquivo")), lc.TARGET_OUTPUT)
+        return WrittenLoad(write_version(loaded, table, "Metas de receita carregadas dos arquivos CSV de entrada", database), rejected)
+
+
 def ingest_sales(spark: SparkSession, landing_root: str, database: str | None = None, table: str = SALES_TABLE) -> LoadResult:
     """Replace ``table`` with every line of the sales files that hold no bad value.
 
     A file with a missing declared column, a line of the wrong field count
     or any value that does not fit loads no row; it is listed in
     ``<table>_arquivos_recusados`` with its first failing line and reason.
-    If the load itself fails the previous table is kept.
+    If the load itself fails the previous tables are kept.
     """
-    with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, lc.check_sales_lines) as (heads, checked):
-        rejected = store_table(lc.failed_files(checked, heads), f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
-        loaded = lc.rows_of_passing_files(checked, broadcast_if_small(rejected.select("arquivo")), lc.SALES_OUTPUT)
-        stored = store_table(loaded, table, "Vendas carregadas dos arquivos CSV de entrada", database)
-    return LoadResult(stored, rejected)
+    return write_sales(spark, landing_root, database, table).publish()
 
 
 def ingest_targets(spark: SparkSession, landing_root: str, database: str | None = None, table: str = TARGETS_TABLE) -> LoadResult:
     """Replace ``table`` with the target files that hold no bad value (see :func:`ingest_sales`)."""
-    with _checked_lines(spark, landing_root, "metas", lc.target_headers, lc.check_target_lines) as (heads, checked):
-        rejected = store_table(lc.failed_files(checked, heads), f"{table}_arquivos_recusados", "Arquivos de metas recusados e o motivo", database)
-        loaded = lc.rows_of_passing_files(checked, broadcast_if_small(rejected.select("arquivo")), lc.TARGET_OUTPUT)
-        stored = store_table(loaded, table, "Metas de receita carregadas dos arquivos CSV de entrada", database)
-    return LoadResult(stored, rejected)
+    return write_targets(spark, landing_root, database, table).publish()
 
 
 def quarantine_sales(
@@ -94,4 +114,5 @@ def quarantine_targets(
 
 def infer_csv_types(spark: SparkSession, landing_root: str) -> DataFrame:
     """Inferred type of every header column of every landing file."""
-    return lc.infer_column_types(read_lines(spark, landing_root), read_first_lines(spark, landing_root))
+    first, lines = read_heads_and_lines(spark, landing_root)
+    return lc.infer_column_types(lines, first)

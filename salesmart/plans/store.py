@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,28 +45,43 @@ def _partition_columns(spark: SparkSession, db: str, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(f"{db}.{table}") if c.isPartition]
 
 
-def store_table(
+@dataclass(frozen=True)
+class Version:
+    """Rows written for a table that does not show them yet."""
+
+    rows: DataFrame
+    path: str
+    table: str
+    description: str | None
+    database: str
+    partition_by: list[str] | None
+
+
+def write_version(
     df: DataFrame, table: str, description: str | None = None, database: str | None = None,
     partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Replace ``table`` with the rows of ``df`` and set its description; return the stored table.
-
-    With ``partition_by`` the version is written in one folder per value of
-    those columns, so filters on them read only the matching folders.
-    """
+) -> Version:
+    """Write the rows of ``df`` as a new version of ``table``, leaving the table as it is until :func:`publish`."""
     spark = df.sparkSession
-    db, name = _qualified(spark, table, database)
+    db, _ = _qualified(spark, table, database)
     path = new_version_path(spark, table, db)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return Version(spark.read.parquet(path), path, table, description, db, partition_by)
+
+
+def publish(version: Version) -> DataFrame:
+    """Point the version's table at its rows and set the description; return the stored table."""
+    spark, path, table, description, partition_by = version.rows.sparkSession, version.path, version.table, version.description, version.partition_by
+    db, name = _qualified(spark, table, version.database)
     if _exists(spark, db, table):
         current = spark.catalog.getTable(f"{db}.{table}")
         if current.tableType != "EXTERNAL":
             raise RuntimeError(f"{db}.{table} is a {current.tableType} table not managed by store_table")
         same_layout = _partition_columns(spark, db, table) == list(partition_by or [])
-        if same_layout and spark.table(name).schema == spark.read.parquet(path).schema:
+        if same_layout and spark.table(name).schema == version.rows.schema:
             # Same columns: one catalog call moves the table to the new version.
             spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
         else:
@@ -81,6 +97,18 @@ def store_table(
     return spark.table(name)
 
 
+def store_table(
+    df: DataFrame, table: str, description: str | None = None, database: str | None = None,
+    partition_by: list[str] | None = None,
+) -> DataFrame:
+    """Replace ``table`` with the rows of ``df`` and set its description; return the stored table.
+
+    With ``partition_by`` the version is written in one folder per value of
+    those columns, so filters on them read only the matching folders.
+    """
+    return publish(write_version(df, table, description, database, partition_by))
+
+
 def append_table(df: DataFrame, table: str, database: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows of ``df`` to ``table`` (created on first use); return the stored table.
 

@@ -23,7 +23,7 @@ from salesmart.functions.sql_text import sql_verdict
 from salesmart.operators.prompts import Generator, build_prompts, generate
 from salesmart.operators.replies import parse_replies, reply_outcome
 from salesmart.plans.models import sql_model
-from salesmart.plans.store import append_table, store_table
+from salesmart.plans.store import append_table, read_table, store_table, table_exists
 
 
 def _stamp(replies: DataFrame, attempt) -> DataFrame:
@@ -127,11 +127,14 @@ def regenerate_rejected(
 ) -> DataFrame:
     """Ask again, up to ``rounds`` times, for requests whose every reply was rejected or refused.
 
-    Each round's replies are stored before they are read; the result is all
-    replies (old and new) with their outcome and SQL verdict.
+    Each round's replies are stored in ``table`` before they are read, and a later run
+    starts from those already there, so settled requests are not asked again.  The
+    result is all replies (old and new) with their outcome and SQL verdict.
     """
     schemas = {name: df.schema for name, df in tables.items()}
     current = replies.select("request_id", "tentativa", "choices", "recebido_em")
+    if table_exists(spark, table, database):
+        current = current.unionByName(read_table(spark, table, database).select(*current.columns))
     known = requests.select("request_id", "requisito")
     for _ in range(rounds):
         status = _status(current)

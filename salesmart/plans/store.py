@@ -112,8 +112,8 @@ def store_table(
 def append_table(df: DataFrame, table: str, database: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows of ``df`` to ``table`` (created on first use); return the stored table.
 
-    Columns are matched by name.  The append is one Spark write job, whose
-    commit makes its files visible all at once.
+    Columns are matched by name.  The append is one Spark write job; while it
+    commits, readers may see some of its files before the others.
     """
     spark = df.sparkSession
     db, name = _qualified(spark, table, database)
@@ -124,6 +124,10 @@ def append_table(df: DataFrame, table: str, database: str | None = None, partiti
     return spark.table(name)
 
 
+def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
+    return _exists(spark, _qualified(spark, table, database)[0], table)
+
+
 def table_description(spark: SparkSession, table: str, database: str | None = None) -> str | None:
     db, _ = _qualified(spark, table, database)
     return spark.catalog.getTable(f"{db}.{table}").description

@@ -147,6 +147,9 @@ def test_generation_flow_and_regeneration(spark, small):
     assert sorted(final[2]) == [(1, "accepted", "not_a_query"), (2, "accepted", "query")]
     assert sorted(final[3]) == [(1, "no_choices", None), (2, "accepted", "query")]
     assert final[1] == [(1, "accepted", "query")]
+    later = generation.regenerate_rejected(spark, requests, replies, tables, EchoGenerator, rounds=2, database=db)
+    settled = [(r.request_id, r.tentativa) for r in later.where("request_id <> 4").collect()]
+    assert sorted(settled) == [(1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (5, 1)]
 
 
 @pytest.mark.parametrize("folder_name", ["small", "odd"])

@@ -8,13 +8,15 @@ pair of similar documents shares one.  Sizes fall into bands, and a set signs fo
 its own band and the next, so that sets of nearly equal size meet.
 
 Documents with equal sets count once.  Where many documents share a signature, no
-list of all pairs is made: a small sketch bounds the difference of two sets from
-below, the likeliest links that connect the group are checked first, and then only
-the pairs that could still join separate parts of the group.  Every link is confirmed on the full sets.
+list of all pairs is made: each document is first checked against one neighbour, then
+the likeliest links between parts that are still separate, and last all pairs that could
+still join two parts.  Sketches bound the difference of two sets from below and rule
+out most pairs; every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -116,14 +118,15 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "signature long, node long")
 
 
-def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame, whole: bool) -> DataFrame:
-    """(node, n, held) of the named sets, from one more reading of the texts: ``whole`` sets or their sketches.
+def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame, least: DataFrame, whole: bool) -> DataFrame:
+    """The named sets, from one more reading of the texts: (node, held) if ``whole``, else (node, n, sketch, fine).
 
-    A bitmap of fixed size tells tasks which sets are needed.  The few others that
-    slip through are dropped by the join.
+    ``least`` names one document of each set.  A bitmap of fixed size tells tasks which
+    documents to cut into words; the few others that slip through are dropped by the join.
     """
-    bit = F.pmod("node", F.lit(BITMAP))
-    words = nodes.groupBy(F.floor(bit / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits"))
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(BITMAP)).alias("slot")
+    slots = nodes.join(least, "node").select(slot("least"))
+    words = slots.groupBy(F.floor(F.col("slot") / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 32).cast("int"))).alias("bits"))
     bitmap = np.zeros(BITMAP // 32, np.uint32)
     for word, bits in words.collect():
         bitmap[word] = bits
@@ -131,72 +134,113 @@ def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame, whole: bool) -> D
 
     def run(batches):
         seen = set()
-        for batch in in_slices(batches):
-            rows = []
-            for elements, node in _sets(batch["text"], size):
-                if node is not None and node not in seen and sent.value[node % BITMAP // 32] >> (node % 32) & 1:
-                    seen.add(node)
-                    counts = np.minimum(np.bincount((elements % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH), 255)
-                    rows.append((node, len(elements), (elements if whole else counts.astype(np.uint8)).tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["node", "n", "held"])
+        for batch in batches:
+            slots = batch["slot"].to_numpy()
+            wanted = batch.filter(pa.array(sent.value[slots // 32] >> (slots % 32).astype(np.uint32) & 1 > 0))
+            for part in in_slices([wanted]):
+                rows = []
+                for elements, node in _sets(part["text"], size):
+                    if node is not None and node not in seen:
+                        seen.add(node)
+                        rows.append((node, elements.tobytes()) if whole else (node, len(elements), zlib.compress(_counters(elements, SKETCH), 1), _counters(elements, fine_width(len(elements)))))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    types, names = ([pa.int64(), pa.binary()], ["node", "held"]) if whole else ([pa.int64(), pa.int64(), pa.binary(), pa.binary()], ["node", "n", "sketch", "fine"])
+    found = docs.select(slot("doc_id"), "text").mapInArrow(run, "node long, held binary" if whole else "node long, n long, sketch binary, fine binary")
+    return found.join(nodes, "node", "left_semi").groupBy("node").agg(*[F.first(c).alias(c) for c in names[1:]])
+
+
+def fine_width(n: int) -> int:
+    """Counters of a fine sketch: about one for every two to four elements."""
+    return max(SKETCH, 1 << max(0, (n - 1).bit_length() - 2))
+
+
+def _counters(elements: np.ndarray, width: int) -> bytes:
+    """How many elements fall on each counter, at most 255."""
+    return np.minimum(np.bincount((elements % np.uint64(width)).astype(np.int64), minlength=width), 255).astype(np.uint8).tobytes()
+
 
-    found = docs.select("text").mapInArrow(run, "node long, n long, held binary")
-    return found.join(nodes, "node", "left_semi").groupBy("node").agg(*[F.first(c).alias(c) for c in ("n", "held")])
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """Lower bound of the elements in which two sets differ, from their sketches; the wider one is folded."""
+    x, y = sorted((x, y), key=len)
+    folded = np.minimum(y.reshape(-1, len(x)).sum(axis=0, dtype=np.int64), 255)
+    return int(np.abs(folded - x).sum())
 
 
-def _confirmed(docs: DataFrame, size: int, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    sets = freeze(_needed_sets(docs, size, nodes, whole=True))
+def _kept_pairs(pairs: DataFrame, sets: DataFrame, columns: list[str], keep) -> DataFrame:
+    """The pairs (a, b) for which ``keep`` holds, given the ``columns`` of both sets."""
 
     def run(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(pa.array(keep, pa.bool_())), batch["b"].filter(pa.array(keep, pa.bool_()))], ["a", "b"])
+            sides = [[batch[side + c].to_pylist() for c in columns] for side in "ab"]
+            kept = pa.array([keep(x, y) for x, y in zip(zip(*sides[0]), zip(*sides[1]))], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)], ["a", "b"])
 
-    of = lambda node, elements: sets.select(F.col("node").alias(node), F.col("held").alias(elements))
-    return pairs.select("a", "b").join(of("a", "x"), "a").join(of("b", "y"), "b").mapInArrow(run, "a long, b long")
+    of = lambda side: sets.select(F.col("node").alias(side), *[F.col(c).alias(side + c) for c in columns])
+    return pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").mapInArrow(run, "a long, b long")
+
+
+def _confirmed(docs: DataFrame, size: int, pairs: DataFrame, sketches: DataFrame, least: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity; full sets are read only where fine sketches leave it open."""
+
+    def near(x, y):
+        return least_difference(np.frombuffer(x[1], np.uint8), np.frombuffer(y[1], np.uint8)) <= differing(x[0] + y[0], percent)
+
+    def similar(x, y):
+        x, y = np.frombuffer(x[0], np.uint64), np.frombuffer(y[0], np.uint64)
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= percent * (len(x) + len(y) - both)
+
+    pairs = freeze(_kept_pairs(pairs, sketches, ["n", "fine"], near))
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return freeze(_kept_pairs(pairs, freeze(_needed_sets(docs, size, nodes, least, whole=True)), ["held"], similar))
 
 
 def _likely(cells: DataFrame, percent: int, rest: bool) -> DataFrame:
-    """Pairs worth confirming among the documents of each cell.
+    """(cell, a, b): pairs worth confirming in each cell, whose documents fall into ``part``s known to be connected.
 
-    First the likeliest links that connect as much of the cell as possible; with
-    ``rest``, all pairs from different ``part``s that the sketches do not rule out.
+    First the likeliest links that connect as many parts of the cell as possible; with
+    ``rest``, all pairs from different parts that the sketches do not rule out.  A cell
+    without any such pair has no row in either case.
     """
 
     def run(rows: pa.Table) -> pa.Table:
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         cell, node, n, part = (rows[c].to_numpy() for c in ("cell", "node", "n", "part"))
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
+        sketch = np.frombuffer(b"".join(map(zlib.decompress, rows["sketch"].to_pylist())), np.uint8).reshape(-1, SKETCH).astype(np.int16)
         order = np.lexsort((node, cell))
         for own in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
             far = np.empty((len(own), len(own)), np.int64)
             for i, row in enumerate(own):
                 far[i] = np.abs(sketch[own] - sketch[row]).sum(axis=1)
-            ruled_out = (far > differing(n[own][:, None] + n[own], percent)) | (part[own][:, None] == part[own])
+            ruled_out, joined = far > differing(n[own][:, None] + n[own], percent), part[own][:, None] == part[own]
             if rest:
-                found.append(node[own[np.argwhere(np.triu(~ruled_out, 1))]])
+                left, right = np.nonzero(np.triu(~(ruled_out | joined), 1))
+                found.append(np.column_stack([cell[own[left]], node[own[left]], node[own[right]]]))
                 continue
-            far[ruled_out] = 1 << 40
+            far[ruled_out], far[joined] = 1 << 40, -1
             # Grow a tree by its nearest outside member; begin a new one when none is in reach.
             near, link, outside = np.full(len(own), 1 << 40), np.zeros(len(own), int), np.ones(len(own), bool)
             for _ in own:
                 new = int(np.where(outside, near, 1 << 41).argmin())
-                if near[new] < 1 << 40:
-                    found.append(node[own[[[link[new], new]]]])
+                if 0 <= near[new] < 1 << 40:
+                    found.append(np.array([[cell[own[new]], *sorted((node[own[link[new]]], node[own[new]]))]]))
                 outside[new] = False
                 closer = far[new] < near
                 near[closer], link[closer] = far[new][closer], new
-        pairs = np.sort(np.concatenate(found), axis=1)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        return pa.table(dict(zip(("cell", "a", "b"), np.concatenate(found).T)))
 
-    return cells.groupBy("load").applyInArrow(run, "a long, b long").distinct()
+    load = F.pmod("cell", F.lit(max(1, cells.count() // (20 * CELL))))
+    return freeze(cells.groupBy(load.alias("load")).applyInArrow(run, "cell long, a long, b long"))
+
+
+def _open_cells(cells: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of all cells whose documents ``links`` do not connect yet, with their part and sketch."""
+    parted = cells.join(connected(links), "node", "left").select("cell", "node", F.coalesce("root", "node").alias("part"))
+    ends = F.expr("min(part) over (partition by cell)").alias("p"), F.expr("max(part) over (partition by cell)").alias("q")
+    rows = parted.select("*", *ends).where("p < q").select("cell", "node", "part")
+    return freeze(rows.join(sketches.select("node", "n", "sketch"), "node"))
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -211,38 +255,37 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     docs = df.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     profile = freeze(_profile(docs, size))
-    signed = _signed(docs, size, percent)
-    by = F.expr("min(node) over (partition by signature)"), F.expr("max(node) over (partition by signature)")
-    shared = freeze(signed.select("signature", "node", by[0].alias("low"), by[1].alias("high")).where("low < high").distinct())
+    least = freeze(profile.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least")))
 
-    # Groups with the same members say the same, so one signature stands for all of them.
-    members = shared.groupBy("signature", "low", "high").agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
-    groups = freeze(members.groupBy("low", "high", "n", "sum").agg(F.min("signature").alias("signature")))
-    sketches = _needed_sets(docs, size, shared.select("node").distinct(), whole=False).withColumnRenamed("held", "sketch")
+    # Each signature's distinct documents, in order, with what identifies the group they form.
+    rows = _signed(docs, size, percent).select("*", *[F.expr(f"{f}(node) over (partition by signature order by node)").alias(c) for f, c in (("lag", "prev"), ("lead", "next"))])
+    rows = rows.where("(prev is null or prev < node) and (prev is not null or next is not null)").drop("next")
+    whole = {"low": "min(node)", "high": "max(node)", "n": "count(*)", "mix": "bit_xor(xxhash64(node))"}
+    shared = freeze(rows.select("*", *[F.expr(f"{e} over (partition by signature)").alias(c) for c, e in whole.items()]).where("low < high"))
+    sketches = freeze(_needed_sets(docs, size, shared.select("node").distinct(), least, whole=False))
 
-    # Groups are compared in cells of bounded size: every block of a group with every other.
-    blocks = F.ceil(F.col("n") / CELL).cast("int")
-    rows = shared.select("signature", "node").join(groups.select("signature", blocks.alias("blocks")), "signature")
+    # Most links come from one pair per document: the neighbour it follows under most signatures.
+    follows = shared.where("prev is not null").groupBy("node", "prev").agg(F.count("*").alias("times"))
+    first = follows.groupBy("node").agg(F.max(F.struct("times", "prev")).alias("best")).select(F.col("best.prev").alias("a"), F.col("node").alias("b"))
+    links = _confirmed(docs, size, first, sketches, least, percent)
+
+    # The rest is compared in cells of bounded size: every block of a group with every other.
+    # Groups with the same members say the same, so one signature stands for all of them.
+    blocks = F.ceil(F.col("n") / CELL).cast("int").alias("blocks")
+    groups = shared.where("node = low").groupBy("low", "high", "n", "mix").agg(F.min("signature").alias("signature")).select("signature", blocks)
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    rows = shared.select("signature", "node").join(groups, "signature")
     rows = rows.select("signature", "node", mine.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rows = rows.select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node")
-    cells = freeze(rows.join(sketches, "node"))
-    load = F.pmod("cell", F.lit(max(1, cells.count() // (20 * CELL)))).alias("load")
-
-    first = freeze(_likely(cells.select("*", F.col("node").alias("part"), load), percent, rest=False))
-    links = freeze(_confirmed(docs, size, first, percent))
-    part = F.coalesce("root", "node").alias("part")
-    parted = cells.join(connected(links), "node", "left").select("cell", "node", "n", "sketch", part, load)
-    open_cells = parted.groupBy("cell").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("cell")
-    more = freeze(_likely(parted.join(open_cells, "cell", "left_semi"), percent, rest=True).join(first, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
-        links = links.unionByName(freeze(_confirmed(docs, size, more, percent)))
-    roots = connected(links)
-
-    smallest = profile.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
-    named = smallest.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least")
-    whole = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    group_of = named.join(whole, "root").select("node", "component_id")
+    cells = freeze(rows.select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node"))
+    for rest in (False, True):
+        more = _likely(_open_cells(cells, links, sketches), percent, rest)
+        if more.isEmpty():
+            break
+        links = links.unionByName(_confirmed(docs, size, more.select("a", "b").distinct(), sketches, least, percent))
+        cells = cells.join(more.select("cell").distinct(), "cell", "left_semi")
+
+    named = least.join(connected(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least")
+    group_of = named.join(named.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
     return profile.join(group_of, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

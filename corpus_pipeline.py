@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import jaccard, language, lines, packing, resampling
-from salesmart.session import checkpoint_dir
+from salesmart.session import checkpoint_dir, freeze
 from salesmart.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+SHARED_BY = 10  # documents that make a line a repeated one
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,9 +32,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
+def _line_counts(docs: DataFrame) -> DataFrame:
+    """(key, docs) of all lines, where a group of copies or near-duplicates counts as one document.
+
+    Only documents with a line that enough distinct texts share are grouped; no other line can be frequent.
+    """
+    counts = freeze(lines.line_counts(docs.select("text").distinct()))
+    named = docs.select(F.md5("text").alias("copy"), F.col("text").alias("whole"), "text")
+    sharing = freeze(lines.drop_frequent_lines(named, min_docs=SHARED_BY, keep_text=False, counts=counts).where("n_dropped > 0").select("copy", "whole"))
+    groups = jaccard.near_duplicates(sharing, "copy", "whole").select(F.col("doc_id").alias("id"), "component_id").distinct()
+    held = lines.document_lines(sharing, "copy", "whole").distinct().join(groups, "id").select("key", "component_id").distinct()
+    grouped = held.groupBy("key").agg(F.count("*").alias("groups"))
+    return freeze(counts.join(grouped, "key", "left").select("key", F.when(F.col("docs") < SHARED_BY, F.col("docs")).otherwise(F.col("groups")).alias("docs")))
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; those left without text go."""
-    kept = lines.drop_frequent_lines(docs.select(*COLUMNS)).where(F.length(F.btrim("text")) > 0)
+    """Documents without the lines that ten or more of them share; those left without text go.
+
+    Copies and near-duplicates of one document count once, so they keep the lines that only
+    they share and reach the next stage whole.
+    """
+    kept = lines.drop_frequent_lines(docs.select(*COLUMNS), min_docs=SHARED_BY, counts=_line_counts(docs)).where(F.col("text").rlike(r"(?U)\S"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.words import in_slices
 from salesmart.session import freeze
 from salesmart.sources.tables import read_table
 
@@ -129,6 +131,19 @@ def line_counts(df: DataFrame, text_col: str = "text", min_chars: int = 1) -> Da
     return df.select(F.col(text_col).alias("text")).mapInArrow(run, "key binary, docs long").groupBy("key").agg(F.sum("docs").alias("docs"))
 
 
+def document_lines(df: DataFrame, id_col: str, text_col: str = "text", min_chars: int = 1) -> DataFrame:
+    """(id, key): the distinct lines of every document."""
+
+    def run(batches):
+        for batch in in_slices(batches):
+            keys = [list({key for line in set(text.split(b"\n")) if (key := line_key(line, min_chars))}) for text in _texts(batch["text"])]
+            ids = batch["id"].take(pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys])))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(chain.from_iterable(keys), pa.binary())], ["id", "key"])
+
+    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key binary")
+
+
 def changed_counts(counts: DataFrame, inserted: DataFrame | None = None, deleted: DataFrame | None = None) -> DataFrame:
     """Reference counts after documents with the given ``line_counts`` were inserted or deleted."""
     for change, sign in ((inserted, 1), (deleted, -1)):
@@ -197,7 +212,7 @@ def _known(spark: SparkSession, counts: DataFrame, filters: DataFrame, min_docs:
     return sent, {bytes(r[0]) for r in rare.mapInArrow(wrong, "key binary").collect()}
 
 
-def drop_frequent_lines(df: DataFrame, text_col: str = "text", min_docs: int = 10, min_chars: int = 1, keep_text: bool = True) -> DataFrame:
+def drop_frequent_lines(df: DataFrame, text_col: str = "text", min_docs: int = 10, min_chars: int = 1, keep_text: bool = True, counts: DataFrame | None = None) -> DataFrame:
     """Remove every line found in at least ``min_docs`` documents, wherever it stands.
 
     Lines are compared without outer white space and with A-Z lower-cased; keys shorter
@@ -205,10 +220,11 @@ def drop_frequent_lines(df: DataFrame, text_col: str = "text", min_docs: int = 1
     remaining lines in ``text_col`` (left out unless ``keep_text``) and n_lines (before),
     n_dropped and kept_sha256; columns of these names are replaced.  A null text counts
     as one empty line and becomes empty; each row is a document, so repeated rows count;
-    an empty table gives an empty result.
+    an empty table gives an empty result.  ``counts`` (key, docs) of all lines, if given, is
+    used instead of counting the rows of ``df``.
     """
     spark, added = df.sparkSession, ["n_lines", "n_dropped", "kept_sha256"]
-    counts = freeze(line_counts(df, text_col, min_chars))
+    counts = freeze(line_counts(df, text_col, min_chars)) if counts is None else counts
     shards = -(-counts.where(F.col("docs") >= min_docs).count() // LINES_PER_SHARD) or 1
     filters = line_filters(counts, min_docs, shards)
     if shards > SHARDS_PER_PASS:

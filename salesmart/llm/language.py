@@ -22,7 +22,7 @@ from salesmart.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-LONGEST = 4
+LONGEST = 5
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -35,11 +35,12 @@ def grams(word: str, size: int) -> list[str]:
 Model = tuple[list[dict[str, int]], np.ndarray]
 
 
-def learn(labelled: DataFrame, entries: int = 20_000) -> tuple[list[str], Model]:
+def learn(labelled: DataFrame, entries: int = 100_000) -> tuple[list[str], Model]:
     """Languages, and the log frequency per language of known words and n-grams.
 
-    ``labelled`` has (text, lang).  The ``entries`` most frequent words and n-grams
-    of each size form the model, which bounds it for any amount of text.
+    ``labelled`` has (text, lang).  The model has ``entries`` words and as many n-grams of
+    each size, which bounds it for any amount of text.  Those with the largest share of any
+    one language's text come first, so languages with little text have theirs too.
     """
 
     def count(batches):
@@ -67,16 +68,19 @@ def learn(labelled: DataFrame, entries: int = 20_000) -> tuple[list[str], Model]
         yield from flushed()
 
     counts = labelled.select("text", "lang").mapInArrow(count, "lang string, size int, token string, n long")
-    per_token = counts.groupBy("size", "token", "lang").agg(F.sum("n").alias("n")).groupBy("size", "token")
-    per_token = freeze(per_token.agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")))
-    top = [per_token.where(F.col("size") == s).orderBy(F.desc("total"), "token").limit(entries).collect() for s in range(LONGEST + 1)]
-    langs = sorted({lang for row in top[1] for lang in row["by_lang"]})
+    counts = freeze(counts.groupBy("size", "token", "lang").agg(F.sum("n").alias("n")))
+    whole = counts.groupBy("size", "lang").agg(F.sum("n").alias("whole"))
+    langs = sorted(row["lang"] for row in whole.where("size = 1").collect())
+    per_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in langs]
+    shares = counts.join(F.broadcast(whole), ["size", "lang"]).groupBy("size", "token")
+    per_token = freeze(shares.agg(F.max(F.col("n") / F.col("whole")).alias("share"), F.array(*per_lang).cast("array<long>").alias("by_lang")))
     rows_of, logs, start = [], [], 0
-    for rows in top:
-        table = np.array([[row["by_lang"].get(lang, 0) for lang in langs] for row in rows], float).reshape(len(rows), len(langs))
-        logs.append(np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(rows) + 1))))
-        rows_of.append({row["token"]: start + i for i, row in enumerate(rows)})
-        start += len(rows)
+    for size in range(LONGEST + 1):
+        top = per_token.where(F.col("size") == size).orderBy(F.desc("share"), "token").limit(entries).select("token", "by_lang").toArrow()
+        table = top["by_lang"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(top), len(langs))
+        logs.append(np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(top) + 1))))
+        rows_of.append({token: start + i for i, token in enumerate(top["token"].to_pylist())})
+        start += len(top)
     # The last row, all zero, answers for words of which nothing is known.
     return langs, (rows_of, np.concatenate([*logs, np.zeros((1, len(langs)))]))
 
@@ -139,11 +143,13 @@ def identify(df: DataFrame, langs: list[str], model: Model, text_col: str = "tex
     return df.select(*others).mapInArrow(run, ", ".join([*schema, "lang_pred string", "score double"]))
 
 
-def learn_from_documents(df: DataFrame, labelled_rows: int = 5_000) -> tuple[list[str], Model]:
-    """Learn from (doc_id, text, lang), using about ``labelled_rows`` rows with a language, chosen by a hash of the id."""
+def learn_from_documents(df: DataFrame, labelled_rows: int = 20_000) -> tuple[list[str], Model]:
+    """Learn from (doc_id, text, lang), using about ``labelled_rows`` rows of each language, chosen by a hash of the id; all rows of smaller ones."""
     labelled = df.where(F.col("lang").isNotNull())
-    share = max(1, -(-labelled.select("lang").count() // labelled_rows))
-    return learn(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0))
+    one_in = F.lit(1)
+    for lang, n in labelled.groupBy("lang").count().where(F.col("count") > labelled_rows).collect():
+        one_in = F.when(F.col("lang") == lang, -(-n // labelled_rows)).otherwise(one_in)
+    return learn(labelled.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

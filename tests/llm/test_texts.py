@@ -120,6 +120,18 @@ def test_language_backs_off_to_shorter_grams(spark, docs, empty):
     assert all(0 <= r.score <= 1 for r in got.values()) and language.identify(empty, langs, model).collect() == []
 
 
+def test_languages_with_few_documents_are_learned(spark):
+    letters = "abcdefghij"
+    words = [f"th{letters[i // 100]}{letters[i // 10 % 10]}{letters[i % 10]}" for i in range(1000)]
+    rows = [(i, " ".join(words[(i * 7 + k) % 1000] for k in range(50)), "en") for i in range(2000)] + [(i, "etxea thaaa", "eu") for i in range(2000, 2003)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.learn_from_documents(documents, labelled_rows=100)[0] == ["en", "eu"]
+    langs, (rows_of, _) = language.learn(documents, entries=20)
+    assert langs == ["en", "eu"] and "etxea" in rows_of[0] and len(rows_of[0]) == 20
+    nothing = language.learn_from_documents(documents.where("false"))
+    assert {r.lang_pred for r in language.identify(documents.limit(2), *nothing).collect()} == {"und"}
+
+
 def test_resampling_keeps_what_is_like_the_good_documents(spark, empty):
     rows = [(i, ("good plain words here " if i % 4 else "click buy now ") * (5 + i % 7)) for i in range(400)] + [(400, None), (401, "")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")

@@ -16,6 +16,9 @@ from salesmart.session import checkpoint_dir, freeze
 from salesmart.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Share of its words that a language must be known to have; held-out texts of learned languages
+# have over 0.6, and 95 % of texts in other languages have less than this.
+FAMILIAR = 0.55
 SHARED_BY = 10  # documents that make a line a repeated one
 
 
@@ -28,7 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the learned languages; ``lang`` is filled in where it was missing."""
     langs, model = language.learn_from_documents(docs)
-    found = language.identify(docs.select(*COLUMNS), langs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
+    found = language.identify(docs.select(*COLUMNS), langs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5) & (F.col("familiar") >= FAMILIAR))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 

@@ -26,13 +26,13 @@ LONGEST = 5
 
 
 def grams(word: str, size: int) -> list[str]:
-    """Character n-grams of a word with its ends marked."""
-    marked = f"<{word}>"
+    """Character n-grams of a word with its ends marked; single characters come without the marks."""
+    marked = f"<{word}>" if size > 1 else word
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-# Row numbers of words (first) and of n-grams of each size, and the log frequency per language of every row.
-Model = tuple[list[dict[str, int]], np.ndarray]
+# Row numbers of words (first) and of n-grams of each size; for every row, the log frequency per language and whether the language has it.
+Model = tuple[list[dict[str, int]], np.ndarray, np.ndarray]
 
 
 def learn(labelled: DataFrame, entries: int = 100_000) -> tuple[list[str], Model]:
@@ -74,15 +74,16 @@ def learn(labelled: DataFrame, entries: int = 100_000) -> tuple[list[str], Model
     per_lang = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in langs]
     shares = counts.join(F.broadcast(whole), ["size", "lang"]).groupBy("size", "token")
     per_token = freeze(shares.agg(F.max(F.col("n") / F.col("whole")).alias("share"), F.array(*per_lang).cast("array<long>").alias("by_lang")))
-    rows_of, logs, start = [], [], 0
+    rows_of, logs, seen, start = [], [], [], 0
     for size in range(LONGEST + 1):
         top = per_token.where(F.col("size") == size).orderBy(F.desc("share"), "token").limit(entries).select("token", "by_lang").toArrow()
         table = top["by_lang"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(top), len(langs))
         logs.append(np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * (len(top) + 1))))
+        seen.append((table > 0).astype(np.float32))
         rows_of.append({token: start + i for i, token in enumerate(top["token"].to_pylist())})
         start += len(top)
     # The last row, all zero, answers for words of which nothing is known.
-    return langs, (rows_of, np.concatenate([*logs, np.zeros((1, len(langs)))]))
+    return langs, (rows_of, *(np.concatenate([*rows, np.zeros((1, len(langs)), rows[0].dtype)]) for rows in (logs, seen)))
 
 
 def evidence(word: str, rows_of: list[dict[str, int]]) -> list[int]:
@@ -96,6 +97,13 @@ def evidence(word: str, rows_of: list[dict[str, int]]) -> list[int]:
     return []
 
 
+def long_parts(word: str, rows_of: list[dict[str, int]], unknown: int) -> list[int]:
+    """Rows of a known word, or of all longest n-grams of another; ``unknown`` stands for what has no row."""
+    if word in rows_of[0]:
+        return [rows_of[0][word]]
+    return [rows_of[LONGEST].get(gram, unknown) for gram in grams(word, LONGEST)] or [unknown]
+
+
 def _means(table: np.ndarray, rows: list[list[int]], weights: np.ndarray | None = None) -> np.ndarray:
     """Mean (or, with weights, weighted sum) of the table's rows named by each non-empty list."""
     sizes = np.array([len(r) for r in rows])
@@ -106,41 +114,48 @@ def _means(table: np.ndarray, rows: list[list[int]], weights: np.ndarray | None
 
 
 def identify(df: DataFrame, langs: list[str], model: Model, text_col: str = "text", remembered: int = 200_000) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the probability (0 to 1) of that language among the learned ones.
+    """Add ``lang_pred``, ``score`` and ``familiar``.
+
+    ``score`` is the probability (0 to 1) of the language among the learned ones.  ``familiar`` is
+    the share of the text's words that this language is known to have, where an unknown word
+    counts by the share of its longest n-grams; it is low for languages that were not learned.
 
-    A text that is null or has no letter gets ``und`` with score 0, as does every text
+    A text that is null or has no letter gets ``und`` with both 0, as does every text
     when nothing was learned; a text with letters but nothing known gets the first
     language with an even score.  Whole texts count.  Columns named like the added ones
     are replaced; repeated rows stay.
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
-    others = [c for c in df.columns if c not in ("lang_pred", "score")]
+    others = [c for c in df.columns if c not in ("lang_pred", "score", "familiar")]
 
     def run(batches):
-        rows_of, logs = sent.value
+        rows_of, logs, seen = sent.value
         known: dict[str, int] = {}
-        scores = np.zeros((0, len(langs)))
+        scores = shares = np.zeros((0, len(langs)))
         for batch in in_slices(batches):
-            best, score = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
+            best, score, familiar = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             counts = [Counter(WORD.findall((text or "").lower())) for text in batch[text_col].to_pylist()]
             texts = [i for i, words in enumerate(counts) if words and langs]
             if texts:
                 new = list(set().union(*counts) - known.keys())
                 if len(known) + len(new) > remembered:
-                    known, scores, new = {}, scores[:0], list(set().union(*counts))
+                    known, scores, shares, new = {}, scores[:0], shares[:0], list(set().union(*counts))
                 known.update(zip(new, range(len(known), len(known) + len(new))))
                 if new:
                     scores = np.concatenate([scores, _means(logs, [evidence(word, rows_of) or [len(logs) - 1] for word in new])])
+                    shares = np.concatenate([shares, _means(seen, [long_parts(word, rows_of, len(seen) - 1) for word in new])])
                 often = np.fromiter(chain.from_iterable(counts[i].values() for i in texts), float)
-                total = _means(scores, [[known[word] for word in counts[i]] for i in texts], often)
+                rows = [[known[word] for word in counts[i]] for i in texts]
+                total = _means(scores, rows, often)
                 chance = np.exp(total - total.max(axis=1, keepdims=True))
                 score[texts] = 1 / chance.sum(axis=1)
+                familiar[texts] = _means(shares, rows, often)[np.arange(len(texts)), total.argmax(axis=1)] / [counts[i].total() for i in texts]
                 for i, lang in zip(texts, total.argmax(axis=1)):
                     best[i] = langs[lang]
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array(best, pa.string()), pa.array(score)], [*others, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others], pa.array(best, pa.string()), pa.array(score), pa.array(familiar)], [*others, "lang_pred", "score", "familiar"])
 
     schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*others).schema]
-    return df.select(*others).mapInArrow(run, ", ".join([*schema, "lang_pred string", "score double"]))
+    return df.select(*others).mapInArrow(run, ", ".join([*schema, "lang_pred string", "score double", "familiar double"]))
 
 
 def learn_from_documents(df: DataFrame, labelled_rows: int = 20_000) -> tuple[list[str], Model]:

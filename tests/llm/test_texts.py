@@ -126,7 +126,7 @@ def test_languages_with_few_documents_are_learned(spark):
     rows = [(i, " ".join(words[(i * 7 + k) % 1000] for k in range(50)), "en") for i in range(2000)] + [(i, "etxea thaaa", "eu") for i in range(2000, 2003)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert language.learn_from_documents(documents, labelled_rows=100)[0] == ["en", "eu"]
-    langs, (rows_of, _) = language.learn(documents, entries=20)
+    langs, (rows_of, *_) = language.learn(documents, entries=20)
     assert langs == ["en", "eu"] and "etxea" in rows_of[0] and len(rows_of[0]) == 20
     nothing = language.learn_from_documents(documents.where("false"))
     assert {r.lang_pred for r in language.identify(documents.limit(2), *nothing).collect()} == {"und"}

@@ -60,9 +60,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = jaccard.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*COLUMNS)
+    """One row of each group of near-duplicates: the one with the smallest id.
+
+    Null ids come last; rows with the same id, or without one, are told apart by their text,
+    and of those with the same text one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.md5("text").alias("copy"))
+    named = docs.select(*COLUMNS, row.alias("row"))
+    first = jaccard.near_duplicates(named, "row").where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    return named.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"  # end a piece; no phrase runs across them
 BREAK = b"\xff"  # stands for each of them; no UTF-8 text holds this byte
 TO_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 BASE = 0x9E3779B97F4A7C15
-SLICE_BYTES = 1 << 22  # text handled at once
-HELD = 1 << 22  # fingerprints a task gathers before it sends their counts
+SLICE_BYTES = 1 << 20  # text handled at once
+HELD = 1 << 20  # fingerprints a task gathers before it sends their counts
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

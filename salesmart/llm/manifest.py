@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from salesmart.llm.places import numbered
+from salesmart.llm.places import gathered, numbered
 from salesmart.session import freeze
 
 FANOUT = 3
@@ -85,7 +85,7 @@ def as_rows(path: list[tuple[bytes, bytes]]) -> list[dict]:
 
 @dataclass(frozen=True)
 class Layer:
-    """One layer of some trees: its leaves (tree, at, n, digest) and its blocks (tree, block, leaves, whole, log)."""
+    """One layer of some trees: its leaves (tree, at, n, digest) and its blocks (tree, block, leaves, n, whole, log)."""
 
     leaves: DataFrame
     blocks: DataFrame
@@ -102,17 +102,15 @@ def build(leaves: DataFrame, height: int) -> list[Layer]:
         rows = rows.sort_by("at")
         whole = rows["n"][0].as_py() <= span
         log = append_log(rows["digest"].to_pylist(), whole, height)
-        return pa.table({"tree": rows["tree"][:1], "block": [rows["at"][0].as_py() // span], "leaves": [len(rows)], "whole": [whole], "log": pa.array([log], pa.list_(pa.binary()))})
+        return pa.table({"tree": rows["tree"][:1], "block": [rows["at"][0].as_py() // span], "leaves": [len(rows)], "n": rows["n"][:1], "whole": [whole], "log": pa.array([log], pa.list_(pa.binary()))})
 
-    most = leaves.agg(F.max("n")).first()[0] or 0
     while True:
         of_block = leaves.select("tree", "at", "n", "digest").groupBy("tree", F.expr(f"at div {span}"))
-        layers.append(Layer(leaves, freeze(of_block.applyInArrow(run, "tree string, block long, leaves long, whole boolean, log array<binary>"))))
-        if most <= span:
+        layers.append(Layer(leaves, gathered(of_block.applyInArrow(run, "tree string, block long, leaves long, n long, whole boolean, log array<binary>"))))
+        partial = layers[-1].blocks.where("not whole")
+        if partial.isEmpty():
             return layers
-        most = -(-most // span)
-        further = layers[-1].blocks.where("not whole").select("tree", F.col("block").alias("at"), F.element_at("log", -1).alias("digest"))
-        leaves = further.join(leaves.select("tree", F.ceil(F.col("n") / span).alias("n")).distinct(), "tree")
+        leaves = partial.select("tree", F.col("block").alias("at"), F.ceil(F.col("n") / span).alias("n"), F.element_at("log", -1).alias("digest"))
 
 
 def roots(layers: list[Layer]) -> DataFrame:
@@ -121,10 +119,10 @@ def roots(layers: list[Layer]) -> DataFrame:
 
 
 def with_paths(layers: list[Layer], height: int, above: DataFrame, columns: str, use) -> DataFrame:
-    """``use(leaf row, path)`` for every leaf of the first layer, as rows with these ``columns``.
+    """``use(leaf row, path, roots)`` for every leaf of the first layer, as rows with these ``columns``.
 
     A path goes from the leaf to the root of its tree and on along the tree's own path in
-    ``above`` (tree, path).  Upper layers come first and hand their paths down to the blocks.
+    ``above`` (tree, path, roots).  Upper layers come first and hand their paths down to the blocks.
     """
 
     def extract(make, schema):
@@ -132,19 +130,19 @@ def with_paths(layers: list[Layer], height: int, above: DataFrame, columns: str,
             held = block.to_pylist()[0]
             upper = [(p["before"], p["after"]) for p in held["path"]]
             path = lambda leaf: siblings(held["log"], leaf % span, held["leaves"], held["whole"], height) + upper
-            return pa.Table.from_pylist([make(row, path(row["at"])) for row in rows.to_pylist()], schema)
+            return pa.Table.from_pylist([make(row, path(row["at"]), held["roots"]) for row in rows.to_pylist()], schema)
 
         return run
 
     span = FANOUT**height
-    hand_down = lambda row, path: {"tree": row["tree"], "block": row["at"], "path": as_rows(path)}
+    hand_down = lambda row, path, roots: {"tree": row["tree"], "block": row["at"], "path": as_rows(path), "roots": roots}
     inner = None
     for depth in range(len(layers) - 1, -1, -1):
         layer = layers[depth]
         blocks = layer.blocks.where("whole").join(above, "tree")
         if inner is not None:
-            blocks = blocks.unionByName(layer.blocks.where("not whole").join(inner, ["tree", "block"]))
-        schema, make = (columns, use) if depth == 0 else (f"tree string, block long, path {PATH}", hand_down)
+            blocks = blocks.unionByName(layer.blocks.where("not whole").join(gathered(inner), ["tree", "block"]))
+        schema, make = (columns, use) if depth == 0 else (f"tree string, block long, path {PATH}, roots array<string>", hand_down)
         pairs = layer.leaves.withColumn("block", F.expr(f"at div {span}")).groupBy("tree", "block").cogroup(blocks.groupBy("tree", "block"))
         inner = pairs.applyInArrow(extract(make, to_arrow_schema(StructType.fromDDL(schema))), schema)
     return inner
@@ -173,20 +171,20 @@ def audited(df: DataFrame, columns: list[str], received: dict[str, str] | None =
     rows = df.select(F.col(id_col).alias("doc_id"), tree.alias("tree"), leaf_digest([F.col(c) for c in columns]).alias("leaf"), leaf_digest(came).alias("received"))
     leaves = numbered(freeze(rows), "tree", ["doc_id", "leaf"]).withColumn("digest", F.col("leaf").cast("binary"))
     sources = build(leaves, height)
-    subroots = freeze(roots(sources))
 
-    top = numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("source"), F.col("root").alias("digest")), "tree", ["source"])
-    dataset = build(top, height)
-    path_rows = f"tree string, path {PATH}"
-    above = dataset[0].leaves.sparkSession.createDataFrame([("", [])], path_rows)
-    paths = with_paths(dataset, height, above, path_rows, lambda row, path: {"tree": row["source"], "path": as_rows(path)})
+    top = roots(sources).select(F.lit("").alias("tree"), F.col("tree").alias("source"), F.col("root").alias("digest"))
+    dataset = build(numbered(top, "tree", ["source"]), height)
+    whole = roots(dataset).first()
+    end = whole.root.decode() if whole else ""
+    path_rows = f"tree string, path {PATH}, roots array<string>"
+    above = df.sparkSession.createDataFrame([("", [], [])], path_rows)
+    paths = with_paths(dataset, height, above, path_rows, lambda row, path, _: {"tree": row["source"], "path": as_rows(path), "roots": [row["digest"].decode(), end]})
 
-    def check(row, path):
+    def check(row, path, ends):
         proof = digest(b"".join(before + after for before, after in path)).decode()
-        return {**row, "proof_sha256": proof, "folded_root": fold(row["received"].encode(), path).decode()}
+        folded = fold(row["received"].encode(), path).decode()
+        return {**row, "subroot": ends[0], "root": ends[1], "proof_sha256": proof, "folded_root": folded, "verified": folded == ends[1]}
 
     kind = df.schema[id_col].dataType.simpleString()
-    checked = with_paths(sources, height, freeze(paths), f"doc_id {kind}, tree string, leaf string, proof_sha256 string, folded_root string", check)
-    whole = roots(dataset).select(F.col("root").cast("string").alias("root"))
-    ends = subroots.select("tree", F.col("root").cast("string").alias("subroot")).join(whole)
-    return checked.join(ends, "tree").select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+    columns = f"doc_id {kind}, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
+    return with_paths(sources, height, gathered(paths), columns, check)

@@ -1,6 +1,8 @@
-"""Command line: run one report over a folder of stored tables, or the whole flow.
+"""Command line: run one report over a folder of stored tables, show a stored table, or run the whole flow.
 
     python -m salesmart report target_attainment --tables /data/mart [--output /data/out/attainment]
+    python -m salesmart report target_attainment --tables /data/mart --storage /data/reports --table vendas_agregadas [--description "..."]
+    python -m salesmart show vendas_agregadas --storage /data/reports
     python -m salesmart flow --landing /data/landing [--database mart] [--sql model.sql] [--description "..."]
 
 Under ``spark-submit`` the cluster's session settings apply; the library
@@ -15,6 +17,7 @@ import inspect
 from pyspark.sql import DataFrame
 
 from salesmart.plans import flow, jobs
+from salesmart.plans.store import read_stored, store_table, stored_description
 from salesmart.session import build_session
 
 
@@ -37,6 +40,12 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("name", choices=report_names())
     rep.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     rep.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    rep.add_argument("--storage", help="store the result in this folder, where later processes find it by its name")
+    rep.add_argument("--table", help="name of the stored result (default: the report's name)")
+    rep.add_argument("--description", help="description stored with it")
+    show = sub.add_parser("show", help="description and rows of a table stored by an earlier process")
+    show.add_argument("table")
+    show.add_argument("--storage", required=True)
     fl = sub.add_parser("flow", help="load landing files, run the model, store the described result")
     fl.add_argument("--landing", required=True, help="folder with vendas/<day>/*.csv and metas/<day>/*.csv")
     fl.add_argument("--database", help="catalog database for the tables")
@@ -47,11 +56,17 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "report":
         result = getattr(jobs, args.name)(spark, args.tables)
-        if args.output:
+        if args.storage:
+            store_table(result, args.table or args.name, args.description, storage=args.storage)
+        elif args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:
             result.show(20, truncate=False)
         return 0
+    if args.command == "show":
+        print(stored_description(spark, args.storage, args.table) or "")
+        read_stored(spark, args.storage, args.table).show(20, truncate=False)
+        return 0
     sql = None
     if args.sql:
         with open(args.sql, encoding="utf-8") as fh:

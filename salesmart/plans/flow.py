@@ -8,8 +8,8 @@
 3. store the result as ``vendas_agregadas`` with its description.
 
 Every step raises on failure.  Tables are replaced only after all steps have
-written their rows, so a failed run leaves all of them as they were and can
-simply be run again.
+written their rows, and then in one step, so a failed run leaves all of them as they
+were and can simply be run again.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from salesmart.operators.replies import parse_replies, reply_outcome
 from salesmart.operators.revenue import target_attainment
 from salesmart.plans.ingest import write_sales, write_targets
 from salesmart.plans.models import check_sql, sql_model
-from salesmart.plans.store import publish, store_table, write_version
+from salesmart.plans.store import publish_all, store_table, write_version
 
 RESULT_TABLE = "vendas_agregadas"
 DEFAULT_DESCRIPTION = (
@@ -61,7 +61,8 @@ def run_flow(
     else:
         model = sql_model(spark, sql, {"raw_vendas": sales.rows.rows, "raw_metas": goals.rows.rows})
     report = write_version(model, table, description if description is not None else DEFAULT_DESCRIPTION, database)
-    return FlowResult(publish(report), sales.publish().rejected, goals.publish().rejected)
+    result, _, refused_sales, _, refused_goals = publish_all([report, sales.rows, sales.rejected, goals.rows, goals.rejected])
+    return FlowResult(result, refused_sales, refused_goals)
 
 
 def requirement_to_report(

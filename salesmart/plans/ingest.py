@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import landing_csv as lc
 from salesmart.operators.joins import broadcast_if_small
-from salesmart.plans.store import Version, append_table, publish, write_version
+from salesmart.plans.store import Version, append_table, publish_all, write_version
 from salesmart.sources.landing import read_heads_and_lines
 
 SALES_TABLE = "raw_vendas"
@@ -57,7 +57,7 @@ class WrittenLoad:
     rejected: Version
 
     def publish(self) -> LoadResult:
-        return LoadResult(publish(self.rows), publish(self.rejected))
+        return LoadResult(*publish_all([self.rows, self.rejected]))
 
 
 def write_sales(spark: SparkSession, landing_root: str, database: str | None = None, table: str = SALES_TABLE) -> WrittenLoad:

@@ -8,6 +8,7 @@ the caller writes or collects it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from salesmart.operators import audit, calendar, keys, landing_csv, periods, prompts, ranking, replies, revenue, sketches, targets
 from salesmart.plans.flow import DEFAULT_DESCRIPTION, RESULT_TABLE
 from salesmart.plans.models import sql_model as run_sql_model
-from salesmart.plans.store import store_table
+from salesmart.plans.store import read_stored, store_table
+from salesmart.session import checkpoint_dir
 from salesmart.sources import tables as t
 
 
@@ -185,6 +187,16 @@ def materialize_model(spark: SparkSession, tables_dir: str, database: str | None
     return store_table(result, RESULT_TABLE, DEFAULT_DESCRIPTION if description is None else description, database)
 
 
+def read_report_later(spark: SparkSession, tables_dir: str, storage: str | None = None) -> DataFrame:
+    """Store target attainment in a shared folder and read it as any later process does, by folder and table name.
+
+    Without ``storage`` a new folder beside the session's checkpoints is used.
+    """
+    storage = storage or f"{checkpoint_dir(spark)}/relatorios-{uuid.uuid4().hex}"
+    store_table(target_attainment(spark, tables_dir), RESULT_TABLE, DEFAULT_DESCRIPTION, storage=storage)
+    return read_stored(spark, storage, RESULT_TABLE)
+
+
 def sql_model(spark: SparkSession, tables_dir: str, sql: str) -> DataFrame:
     """Rows of a SELECT text over the stored sales and targets, seen as raw_vendas and raw_metas."""
     return run_sql_model(spark, sql, {"raw_vendas": t.sales(spark, tables_dir), "raw_metas": t.targets(spark, tables_dir)})

@@ -1,25 +1,36 @@
-"""Storing results as described catalog tables.
+"""Storing results as described tables.
 
 A table is replaced by writing the new rows to a fresh version folder first
-and only then pointing the catalog entry at it.  If the write fails (a bad
-value, a division by zero, a lost job) the table still points at the old
+and only then making it the current one.  If the write fails (a bad
+value, a division by zero, a lost job) the table still has its old
 version, so readers never see a half-written or empty table.  Version folders
-are never deleted here; prune old versions with your storage retention.  The
-description is set on every write as a bound parameter, so quotes and line
-breaks are stored exactly.
-
-When the columns are unchanged the switch is a single ``SET LOCATION``;
-a change of columns drops and recreates the entry, so run one writer per
-table at a time.  On a cluster use a persistent metastore so tables outlive the session.
+are never deleted here; prune old versions with your storage retention.
+
+Which version is current stands in small pointer files beside the tables.  One file names the
+versions and descriptions of all tables that a job replaces; it appears at once or
+not at all, so rows and descriptions of all these tables change together.  A later process finds
+a table by the storage folder and its name, without a metastore (:func:`read_stored`).
+
+Tables of a database are catalog tables as well, stored in the database's folder.  When the columns
+are unchanged their entry moves by a single ``SET LOCATION``; a change of columns drops
+and recreates it, so run one writer per table at a time.  After a crash between
+pointer file and catalog, or in a session with an empty catalog, :func:`attach_tables`
+brings the entries up to date.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+POINTERS = "_versoes_atuais"
+POINTER_ROWS = "tabela string, pasta string, descricao string, particoes array<string>, ordem long"
 
 
 def _qualified(spark: SparkSession, table: str, database: str | None) -> tuple[str, str]:
@@ -27,14 +38,14 @@ def _qualified(spark: SparkSession, table: str, database: str | None) -> tuple[s
     return db, f"`{db}`.`{table}`"
 
 
-def _database_location(spark: SparkSession, db: str) -> str:
-    return spark.catalog.getDatabase(db).locationUri.rstrip("/")
+def database_folder(spark: SparkSession, database: str | None = None) -> str:
+    """The storage folder of a database's tables."""
+    return spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
 
 
-def new_version_path(spark: SparkSession, table: str, database: str | None = None) -> str:
-    db, _ = _qualified(spark, table, database)
+def _new_version_path(storage: str, table: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{_database_location(spark, db)}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{storage}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def _exists(spark: SparkSession, db: str, table: str) -> bool:
@@ -50,31 +61,54 @@ class Version:
     """Rows written for a table that does not show them yet."""
 
     rows: DataFrame
+    storage: str
     path: str
     table: str
     description: str | None
-    database: str
+    database: str | None
     partition_by: list[str] | None
 
 
 def write_version(
     df: DataFrame, table: str, description: str | None = None, database: str | None = None,
-    partition_by: list[str] | None = None,
+    partition_by: list[str] | None = None, storage: str | None = None,
 ) -> Version:
-    """Write the rows of ``df`` as a new version of ``table``, leaving the table as it is until :func:`publish`."""
+    """Write the rows of ``df`` as a new version of ``table``, leaving the table as it is until :func:`publish`.
+
+    With ``storage`` the table lives in that folder only and gets no catalog entry.
+    """
     spark = df.sparkSession
-    db, _ = _qualified(spark, table, database)
-    path = new_version_path(spark, table, db)
+    if storage is None:
+        database = database or spark.catalog.currentDatabase()
+        storage = database_folder(spark, database)
+    storage = storage.rstrip("/")
+    path = _new_version_path(storage, table)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return Version(spark.read.parquet(path), path, table, description, db, partition_by)
+    return Version(spark.read.parquet(path), storage, path, table, description, database, partition_by)
 
 
-def publish(version: Version) -> DataFrame:
-    """Point the version's table at its rows and set the description; return the stored table."""
-    spark, path, table, description, partition_by = version.rows.sparkSession, version.path, version.table, version.description, version.partition_by
+def _pointers(spark: SparkSession, storage: str) -> DataFrame:
+    """All pointer rows of a storage folder, also those replaced since."""
+    try:
+        return spark.read.schema(POINTER_ROWS).parquet(f"{storage.rstrip('/')}/{POINTERS}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], POINTER_ROWS)
+
+
+def _current(spark: SparkSession, storage: str) -> DataFrame:
+    """One row per table: its newest pointer."""
+    newest = F.max(F.struct("ordem", "pasta", "descricao", "particoes")).alias("p")
+    return _pointers(spark, storage).groupBy("tabela").agg(newest).select("tabela", "p.*")
+
+
+def _point_catalog(version: Version) -> DataFrame:
+    """Move the catalog entry of the version's table to its rows and description."""
+    spark, path, table, partition_by = version.rows.sparkSession, version.path, version.table, version.partition_by
     db, name = _qualified(spark, table, version.database)
     if _exists(spark, db, table):
         current = spark.catalog.getTable(f"{db}.{table}")
@@ -92,21 +126,70 @@ def publish(version: Version) -> DataFrame:
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
-    if description is not None:
-        spark.sql(f"COMMENT ON TABLE {name} IS :description", args={"description": description})
+    if version.description is not None:
+        spark.sql(f"COMMENT ON TABLE {name} IS :description", args={"description": version.description})
     return spark.table(name)
 
 
+def publish_all(versions: Sequence[Version]) -> list[DataFrame]:
+    """Make ``versions`` of one storage folder the current ones in one step; return the stored tables."""
+    spark, storage = versions[0].rows.sparkSession, versions[0].storage
+    if any(v.storage != storage for v in versions):
+        raise ValueError("tables that change together need the same storage folder")
+    last = _pointers(spark, storage).agg(F.max("ordem")).first()[0] or 0
+    rows = [(v.table, v.path.removeprefix(storage + "/"), v.description, v.partition_by, last + 1) for v in versions]
+    # A single file: its rows appear together.
+    spark.createDataFrame(rows, POINTER_ROWS).coalesce(1).write.mode("append").parquet(f"{storage}/{POINTERS}")
+    return [v.rows if v.database is None else _point_catalog(v) for v in versions]
+
+
+def publish(version: Version) -> DataFrame:
+    """Make the version its table's current one, with its description; return the stored table."""
+    return publish_all([version])[0]
+
+
 def store_table(
     df: DataFrame, table: str, description: str | None = None, database: str | None = None,
-    partition_by: list[str] | None = None,
+    partition_by: list[str] | None = None, storage: str | None = None,
 ) -> DataFrame:
     """Replace ``table`` with the rows of ``df`` and set its description; return the stored table.
 
     With ``partition_by`` the version is written in one folder per value of
-    those columns, so filters on them read only the matching folders.
+    those columns, so filters on them read only the matching folders.  With ``storage`` the
+    table lives in that folder only and gets no catalog entry.
     """
-    return publish(write_version(df, table, description, database, partition_by))
+    return publish(write_version(df, table, description, database, partition_by, storage))
+
+
+def _stored_version(spark: SparkSession, storage: str, table: str):
+    found = _current(spark, storage).where(F.col("tabela") == table).first()
+    if found is None:
+        raise LookupError(f"no table {table} in {storage}")
+    return found
+
+
+def read_stored(spark: SparkSession, storage: str, table: str) -> DataFrame:
+    """Every row and column of a table that any process stored under ``storage``.
+
+    The result keeps showing the version that was current at the call.
+    """
+    return spark.read.parquet(f"{storage.rstrip('/')}/{_stored_version(spark, storage, table).pasta}")
+
+
+def stored_description(spark: SparkSession, storage: str, table: str) -> str | None:
+    """The description stored with the current rows of a table under ``storage``."""
+    return _stored_version(spark, storage, table).descricao
+
+
+def attach_tables(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Point the catalog entries of a database at the current versions in its folder; return the tables' names."""
+    database = database or spark.catalog.currentDatabase()
+    storage, names = database_folder(spark, database), []
+    for row in _current(spark, storage).toLocalIterator():
+        path = f"{storage}/{row.pasta}"
+        _point_catalog(Version(spark.read.parquet(path), storage, path, row.tabela, row.descricao, database, row.particoes))
+        names.append(row.tabela)
+    return sorted(names)
 
 
 def append_table(df: DataFrame, table: str, database: str | None = None, partition_by: list[str] | None = None) -> DataFrame:

@@ -139,7 +139,8 @@ def publish_all(versions: Sequence[Version]) -> list[DataFrame]:
     last = _pointers(spark, storage).agg(F.max("ordem")).first()[0] or 0
     rows = [(v.table, v.path.removeprefix(storage + "/"), v.description, v.partition_by, last + 1) for v in versions]
     # A single file: its rows appear together.
-    spark.createDataFrame(rows, POINTER_ROWS).coalesce(1).write.mode("append").parquet(f"{storage}/{POINTERS}")
+    pointer = f"{storage}/{POINTERS}/publicacao={uuid.uuid4().hex}"  # a folder of its own, as other jobs may publish now
+    spark.createDataFrame(rows, POINTER_ROWS).coalesce(1).write.mode("errorifexists").parquet(pointer)
     return [v.rows if v.database is None else _point_catalog(v) for v in versions]
 
 

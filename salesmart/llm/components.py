@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import freeze
+from salesmart.llm.places import gathered
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected(links: DataFrame) -> DataFrame:
     their larger and smaller sides, until every node hangs on its root.  Only
     minima are gathered per node, so a node with very many links needs no list.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    edges = gathered(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -23,7 +23,7 @@ def connected(links: DataFrame) -> DataFrame:
         edges = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         lower = edges.join(least, "u").where("v <> m").select(F.greatest("v", "m").alias("u"), F.least("v", "m").alias("v"))
-        edges = freeze(lower.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
+        edges = gathered(lower.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break

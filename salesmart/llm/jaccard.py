@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected
+from salesmart.llm.membership import bitmap_of, may_hold
+from salesmart.llm.places import gathered
 from salesmart.llm.words import in_slices, mixed, shingle_hashes, word_hashes
 from salesmart.session import freeze
 from salesmart.sources.tables import read_table
 
 SKETCH = 256  # counters per sketch
-BITMAP = 1 << 24  # bits of the map that tells which sets are needed
 CELL = 1000  # documents compared with each other at once
 
 
@@ -53,33 +54,52 @@ class Signatures:
     def __init__(self, percent: int):
         self.percent, self.limits, self.plans = percent, band_limits(percent), {}
 
-    def plan(self, band: int) -> tuple[np.ndarray, int, np.ndarray | None]:
-        """Part borders, empty parts that may be left out, and the pairs of parts to sign (None: single parts)."""
+    def plan(self, band: int) -> tuple[np.ndarray, int, int, np.ndarray | None]:
+        """Part borders, spare parts, how many empty parts are signed together, and the pairs of parts to sign.
+
+        With at most two differences there are pairs, and their number stands for the spare parts;
+        otherwise single parts are signed.
+        """
         if band not in self.plans:
             k = int(differing(2 * int(self.limits[band]), self.percent))
-            # With `spare` more parts than needed, as many agreeing parts may go unsigned.
-            spare = 0 if k <= 2 else (k + 8) // 16
-            parts = k + 2 if k <= 2 else k + 1 + spare
+            if k <= 2:
+                parts, spare, together, pairs = k + 2, k, 0, np.array(list(combinations(range(k + 2), 2)))
+            else:
+                # With `spare` more parts than needed, as many agreeing parts may go unsigned.
+                spare, pairs = max(2, k // 8), None
+                parts = k + 1 + spare
+                empty = parts * np.exp(-int(self.limits[max(0, band - 2)]) / parts)  # in the smallest sets, on average
+                together = 3 if empty + 5 * np.sqrt(empty) - spare < 30 else 1
             borders = np.array([i * (1 << 64) // parts for i in range(1, parts)], np.uint64)
-            self.plans[band] = borders, spare, np.array(list(combinations(range(parts), 2))) if k <= 2 else None
+            self.plans[band] = borders, spare, together, pairs
         return self.plans[band]
 
     def of(self, elements: np.ndarray) -> np.ndarray:
         """Signatures of a sorted set of hashes, for its own band and the next."""
         own, found = int(np.searchsorted(self.limits, len(elements))), []
+        joined = lambda hashes, which: mixed(hashes[np.array(list(which), int)].sum(axis=1, dtype=np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(elements), dtype=np.uint64)])
         for band in (own, own + 1):
-            borders, spare, pairs = self.plan(band)
+            borders, spare, together, pairs = self.plan(band)
             at = np.concatenate([[0], np.searchsorted(elements, borders), [len(elements)]])
             number = np.arange(len(at) - 1, dtype=np.uint64) + np.uint64(band << 32)
             parts = mixed(sums[at[1:]] - sums[at[:-1]] + mixed(number))
+            filled = at[1:] > at[:-1]
+            empty = np.flatnonzero(~filled)
+            # Parts that are empty in many sets say little, so they are never signed alone or in pairs.
             if pairs is not None:
-                parts = mixed(parts[pairs[:, 0]]) + parts[pairs[:, 1]]
+                some = pairs[filled[pairs].any(axis=1)]
+                found.append(mixed(parts[some[:, 0]]) + parts[some[:, 1]])
+                if len(empty) > 1:
+                    # The equal parts may all be empty: sign what is left without any `spare` elements.
+                    for gone in range(min(spare, len(elements) - 1) + 1):
+                        found.append(joined(mixed(elements + mixed(number[:1])), combinations(range(len(elements)), len(elements) - gone)))
             else:
-                filled = at[1:] > at[:-1]
-                if len(filled) - filled.sum() <= spare:
-                    parts = parts[filled]
-            found.append(parts)
+                found.append(parts[filled])
+                over = len(empty) - spare
+                if over > 0:
+                    # If only empty parts agree, they are more than the spare ones, so the first of them meet here.
+                    found.append(joined(parts, combinations(empty[: over + together - 1], together)))
         return np.concatenate(found)
 
 
@@ -121,22 +141,15 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
 def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame, least: DataFrame, whole: bool) -> DataFrame:
     """The named sets, from one more reading of the texts: (node, held) if ``whole``, else (node, n, sketch, fine).
 
-    ``least`` names one document of each set.  A bitmap of fixed size tells tasks which
-    documents to cut into words; the few others that slip through are dropped by the join.
+    ``least`` names one document of each set.  A bitmap tells tasks which documents to cut
+    into words; the few others that slip through are dropped by the join.
     """
-    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(BITMAP)).alias("slot")
-    slots = nodes.join(least, "node").select(slot("least"))
-    words = slots.groupBy(F.floor(F.col("slot") / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 32).cast("int"))).alias("bits"))
-    bitmap = np.zeros(BITMAP // 32, np.uint32)
-    for word, bits in words.collect():
-        bitmap[word] = bits
-    sent = docs.sparkSession.sparkContext.broadcast(bitmap)
+    sent = bitmap_of(nodes.join(least, "node").select(F.xxhash64("least")))
 
     def run(batches):
         seen = set()
         for batch in batches:
-            slots = batch["slot"].to_numpy()
-            wanted = batch.filter(pa.array(sent.value[slots // 32] >> (slots % 32).astype(np.uint32) & 1 > 0))
+            wanted = batch.filter(pa.array(may_hold(sent.value, batch["key"].to_numpy())))
             for part in in_slices([wanted]):
                 rows = []
                 for elements, node in _sets(part["text"], size):
@@ -147,7 +160,7 @@ def _needed_sets(docs: DataFrame, size: int, nodes: DataFrame, least: DataFrame,
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     types, names = ([pa.int64(), pa.binary()], ["node", "held"]) if whole else ([pa.int64(), pa.int64(), pa.binary(), pa.binary()], ["node", "n", "sketch", "fine"])
-    found = docs.select(slot("doc_id"), "text").mapInArrow(run, "node long, held binary" if whole else "node long, n long, sketch binary, fine binary")
+    found = docs.select(F.xxhash64("doc_id").alias("key"), "text").mapInArrow(run, "node long, held binary" if whole else "node long, n long, sketch binary, fine binary")
     return found.join(nodes, "node", "left_semi").groupBy("node").agg(*[F.first(c).alias(c) for c in names[1:]])
 
 
@@ -172,7 +185,7 @@ def _kept_pairs(pairs: DataFrame, sets: DataFrame, columns: list[str], keep) ->
     """The pairs (a, b) for which ``keep`` holds, given the ``columns`` of both sets."""
 
     def run(batches):
-        for batch in batches:
+        for batch in in_slices(batches, 100):
             sides = [[batch[side + c].to_pylist() for c in columns] for side in "ab"]
             kept = pa.array([keep(x, y) for x, y in zip(zip(*sides[0]), zip(*sides[1]))], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)], ["a", "b"])
@@ -192,9 +205,9 @@ def _confirmed(docs: DataFrame, size: int, pairs: DataFrame, sketches: DataFrame
         both = len(np.intersect1d(x, y, assume_unique=True))
         return 100 * both >= percent * (len(x) + len(y) - both)
 
-    pairs = freeze(_kept_pairs(pairs, sketches, ["n", "fine"], near))
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return freeze(_kept_pairs(pairs, freeze(_needed_sets(docs, size, nodes, least, whole=True)), ["held"], similar))
+    pairs = gathered(_kept_pairs(pairs, sketches, ["n", "fine"], near))
+    nodes = gathered(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    return gathered(_kept_pairs(pairs, freeze(_needed_sets(docs, size, nodes, least, whole=True)), ["held"], similar))
 
 
 def _likely(cells: DataFrame, percent: int, rest: bool) -> DataFrame:
@@ -232,15 +245,15 @@ def _likely(cells: DataFrame, percent: int, rest: bool) -> DataFrame:
         return pa.table(dict(zip(("cell", "a", "b"), np.concatenate(found).T)))
 
     load = F.pmod("cell", F.lit(max(1, cells.count() // (20 * CELL))))
-    return freeze(cells.groupBy(load.alias("load")).applyInArrow(run, "cell long, a long, b long"))
+    return gathered(cells.groupBy(load.alias("load")).applyInArrow(run, "cell long, a long, b long"))
 
 
-def _open_cells(cells: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The rows of all cells whose documents ``links`` do not connect yet, with their part and sketch."""
-    parted = cells.join(connected(links), "node", "left").select("cell", "node", F.coalesce("root", "node").alias("part"))
+def _open_cells(cells: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of all cells whose documents are not in one of the ``groups`` (node, root) yet, with their part and sketch."""
+    parted = cells.join(groups, "node", "left").select("cell", "node", F.coalesce("root", "node").alias("part"))
     ends = F.expr("min(part) over (partition by cell)").alias("p"), F.expr("max(part) over (partition by cell)").alias("q")
     rows = parted.select("*", *ends).where("p < q").select("cell", "node", "part")
-    return freeze(rows.join(sketches.select("node", "n", "sketch"), "node"))
+    return gathered(rows.join(sketches.select("node", "n", "sketch"), "node"))
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -267,7 +280,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Most links come from one pair per document: the neighbour it follows under most signatures.
     follows = shared.where("prev is not null").groupBy("node", "prev").agg(F.count("*").alias("times"))
     first = follows.groupBy("node").agg(F.max(F.struct("times", "prev")).alias("best")).select(F.col("best.prev").alias("a"), F.col("node").alias("b"))
-    links = _confirmed(docs, size, first, sketches, least, percent)
+    united = gathered(connected(_confirmed(docs, size, first, sketches, least, percent)))
 
     # The rest is compared in cells of bounded size: every block of a group with every other.
     # Groups with the same members say the same, so one signature stands for all of them.
@@ -276,15 +289,16 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     mine = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     rows = shared.select("signature", "node").join(groups, "signature")
     rows = rows.select("signature", "node", mine.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    cells = freeze(rows.select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node"))
+    cells = gathered(rows.select(F.xxhash64("signature", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "node"))
     for rest in (False, True):
-        more = _likely(_open_cells(cells, links, sketches), percent, rest)
+        more = _likely(_open_cells(cells, united, sketches), percent, rest)
         if more.isEmpty():
             break
-        links = links.unionByName(_confirmed(docs, size, more.select("a", "b").distinct(), sketches, least, percent))
-        cells = cells.join(more.select("cell").distinct(), "cell", "left_semi")
+        links = _confirmed(docs, size, more.select("a", "b").distinct(), sketches, least, percent)
+        united = gathered(connected(united.toDF("a", "b").unionByName(links)))  # only groups that were still apart meet here
+        cells = gathered(cells.join(more.select("cell").distinct(), "cell", "left_semi"))
 
-    named = least.join(connected(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least")
+    named = least.join(united, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "least")
     group_of = named.join(named.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
     return profile.join(group_of, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

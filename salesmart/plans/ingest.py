@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,9 +63,9 @@ class WrittenLoad:
 
 def write_sales(spark: SparkSession, landing_root: str, database: str | None = None, table: str = SALES_TABLE) -> WrittenLoad:
     """The load of :func:`ingest_sales` without replacing any table yet."""
-    with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, lc.check_sales_lines) as (heads, checked):
+    with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, partial(lc.check_sales_lines, extras=True)) as (heads, checked):
         rejected = write_version(lc.failed_files(checked, heads), f"{table}_arquivos_recusados", "Arquivos de vendas recusados e o motivo", database)
-        loaded = lc.rows_of_passing_files(checked, broadcast_if_small(rejected.rows.select("arquivo")), lc.SALES_OUTPUT)
+        loaded = lc.rows_of_passing_files(checked, broadcast_if_small(rejected.rows.select("arquivo")), lc.SALES_STORED)
         return WrittenLoad(write_version(loaded, table, "Vendas carregadas dos arquivos CSV de entrada", database), rejected)
 
 
@@ -82,6 +83,7 @@ def ingest_sales(spark: SparkSession, landing_root: str, database: str | None =
     A file with a missing declared column, a line of the wrong field count
     or any value that does not fit loads no row; it is listed in
     ``<table>_arquivos_recusados`` with its first failing line and reason.
+    Columns that are not declared are kept as text in the map ``extras``, by name.
     If the load itself fails the previous tables are kept.
     """
     return write_sales(spark, landing_root, database, table).publish()
@@ -97,8 +99,8 @@ def quarantine_sales(
     quarantine: str = "quarentena_vendas",
 ) -> LoadResult:
     """Append the passing sales lines to ``table``; append failing lines, with reason, to ``quarantine``."""
-    with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, lc.check_sales_lines) as (_, checked):
-        passing, failing = lc.split_passing(checked, lc.SALES_OUTPUT)
+    with _checked_lines(spark, landing_root, "vendas", lc.sales_headers, partial(lc.check_sales_lines, extras=True)) as (_, checked):
+        passing, failing = lc.split_passing(checked, lc.SALES_STORED)
         return LoadResult(append_table(passing, table, database), append_table(failing, quarantine, database))
 
 

@@ -208,6 +208,32 @@ def append_table(df: DataFrame, table: str, database: str | None = None, partiti
     return spark.table(name)
 
 
+PART = "lote_carga"
+
+
+def add_part(spark: SparkSession, table: str, part: str, folder: str, database: str | None = None) -> None:
+    """Show the rows stored in ``folder`` as the ``part`` of ``table`` with this name, unless it has one already.
+
+    Parts are partitions of the catalog table, so the rows of a part appear at once and adding
+    it again changes nothing.  A table that was stored whole keeps its rows as its first part.
+    """
+    db, name = _qualified(spark, table, database)
+    quoted = lambda text: text.replace("\\", "\\\\").replace("'", "\\'")
+    add = lambda part, folder: spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({PART} = '{quoted(part)}') LOCATION '{quoted(folder)}'")
+    exists = _exists(spark, db, table)
+    if not exists or _partition_columns(spark, db, table) != [PART]:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(folder).schema.fields)
+        whole = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first() if exists else None
+        if exists:
+            spark.sql(f"DROP TABLE {name}")
+        parts = _new_version_path(database_folder(spark, db), table)
+        spark.sql(f"CREATE TABLE {name} ({columns}, {PART} STRING) USING parquet PARTITIONED BY ({PART}) LOCATION '{quoted(parts)}'")
+        if whole:
+            add("inicial", whole.data_type)
+    add(part, folder)
+    spark.sql(f"REFRESH TABLE {name}")
+
+
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
     return _exists(spark, _qualified(spark, table, database)[0], table)
 

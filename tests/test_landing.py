@@ -183,8 +183,8 @@ def test_typed_rules_on_odd_files(spark):
     res = ingest.ingest_sales(spark, root, db)
     got = sorted(tuple(r) for r in res.table.collect())
     assert got == sorted([
-        ("vendas/d/ok.csv", 2, 1, dt.date(2026, 1, 31), 'a "b", c', -2, Decimal("1.50"), "loja"),
-        ("vendas/d/ok.csv", 3, None, None, "NA", None, None, None),
+        ("vendas/d/ok.csv", 2, 1, dt.date(2026, 1, 31), 'a "b", c', -2, Decimal("1.50"), "loja", None),
+        ("vendas/d/ok.csv", 3, None, None, "NA", None, None, None, None),
     ])
     reasons = {r.arquivo: r.motivo for r in res.rejected.collect()}
     assert reasons == {
@@ -432,7 +432,7 @@ def test_folder_without_csv_files_loads_an_empty_table(spark):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tempfile.mkdtemp(prefix='db-')}'")
     res = ingest.ingest_sales(spark, root, db)
     assert res.table.count() == 0 and res.rejected.count() == 0
-    assert res.table.columns == lc.SALES_OUTPUT
+    assert res.table.columns == lc.SALES_STORED
 
 
 def test_flow_stops_on_a_failing_step_and_keeps_the_old_result(spark):

@@ -22,7 +22,7 @@ from salesmart.llm.vectors import best_of_row, matrix, prepared
 from salesmart.session import freeze
 from salesmart.sources.tables import read_table
 
-FOUND = "query_id long, vec_id long, score long"
+FOUND = "query_row long, query_id long, vec_id long, score long"
 
 
 def singular_directions(rows: DataFrame, length: int) -> np.ndarray:
@@ -47,11 +47,11 @@ def _search(cells: DataFrame, by: list[str], length: int, k: int, turn: np.ndarr
 
     def best(cell: pa.Table) -> pa.Table:
         asks = cell["asks"].to_numpy()
-        ids, x = cell["vec_id"].to_numpy(), matrix(cell["vector"], length)
+        own, ids, x = cell["row"].to_numpy(), cell["vec_id"].to_numpy(), matrix(cell["vector"], length)
         floor = cell["floor"].to_numpy()[asks]
-        q_ids, q, ids, x = ids[asks], x[asks], ids[~asks], x[~asks]
+        q_own, q_ids, q, own, ids, x = own[asks], ids[asks], x[asks], own[~asks], ids[~asks], x[~asks]
         longest = np.argsort(-(x * x).sum(axis=1), kind="stable")
-        ids, x = ids[longest], x[longest]
+        own, ids, x = own[longest], ids[longest], x[longest]
         q_turned, x_turned = q @ turn, x @ turn
         q_rest, x_rest = (np.sqrt((v[:, lead:] ** 2).sum(axis=1)) for v in (q_turned, x_turned))
         q_long, x_long = (np.sqrt((v * v).sum(axis=1)) for v in (q, x))
@@ -67,7 +67,7 @@ def _search(cells: DataFrame, by: list[str], length: int, k: int, turn: np.ndarr
             slack = 0.5 + 1e-9 * q_long[open_, None] * x_long[start]
             for i, may in zip(open_, bound + slack >= floor[open_, None]):
                 at = start + np.flatnonzero(may)
-                at = at[ids[at] != q_ids[i]]
+                at = at[own[at] != q_own[i]]
                 # Whole numbers below 2^53 add up exactly in float64.
                 all_scores = np.concatenate([scores[i], x[at] @ q[i]])
                 all_ids = np.concatenate([owners[i], ids[at]])
@@ -75,7 +75,7 @@ def _search(cells: DataFrame, by: list[str], length: int, k: int, turn: np.ndarr
                 scores[i], owners[i] = all_scores[top], all_ids[top]
                 floor[i] = max(floor[i], scores[i, -1])
         row, col = np.nonzero(scores > -np.inf)
-        return pa.table({"query_id": q_ids[row], "vec_id": owners[row, col], "score": scores[row, col].astype(np.int64)})
+        return pa.table({"query_row": q_own[row], "query_id": q_ids[row], "vec_id": owners[row, col], "score": scores[row, col].astype(np.int64)})
 
     return cells.groupBy(*by).applyInArrow(best, FOUND)
 
@@ -95,49 +95,48 @@ def top_inner_products(
 
     Components become ``floor(scale * x)``.  Returns (query_id, rank, vec_id,
     score), highest first, equal scores by smaller id; a query never finds its own
-    id.  The search is exact for scores below 2^53.  Null and non-finite vectors and
-    rows without an id take no part, zero vectors do; repeated ids count once; an
-    empty table gives an empty result.  Other columns are ignored.
+    row.  The search is exact for scores below 2^53.  Null and non-finite vectors and
+    rows without an id take no part, nor do vectors of another length than most have; zero
+    vectors do.  Every row counts by itself, also where ids repeat; an empty table gives
+    an empty result.  Other columns are ignored.
     """
     rows, length = prepared(df, id_col, vector_col, zero_ok=True)
     whole = F.transform("vector", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    rows = rows.select("vec_id", whole.alias("vector"))
+    rows = rows.select("row", "vec_id", whole.alias("vector"))
     rows = rows.withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))
     total = rows.count()
     turn = singular_directions(rows, length)
 
     # Range partitions of descending length are the blocks; the stored copy fixes them.
     n_blocks = max(1, -(-total // rows_per_block))
-    ranked = rows.repartitionByRange(n_blocks, F.desc("norm"), F.xxhash64("vec_id"))
+    ranked = rows.repartitionByRange(n_blocks, F.desc("norm"), F.xxhash64("row"))
     ranked = freeze(ranked.withColumn("block", F.spark_partition_id()))
     query_blocks = max(1, -(-total // (every * queries_per_block)))
-    query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("query_block")
-    queries = ranked.where(F.col("vec_id") % every == 0).select("vec_id", "vector", "norm", query_block)
+    query_block = F.pmod(F.xxhash64("row"), F.lit(query_blocks)).cast("int").alias("query_block")
+    queries = ranked.where(F.col("vec_id") % every == 0).select("row", "vec_id", "vector", "norm", query_block)
     longest_in = ranked.groupBy("block").agg(F.max("norm").alias("longest"))
     first, last = ranked.agg(F.min("block"), F.max("block")).first()
     first, last = first or 0, last or 0
 
     def cells(blocks: DataFrame, asking: DataFrame) -> DataFrame:
-        every_query_block = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block")
-        here = blocks.select("block", every_query_block, F.lit(False).alias("asks"), "vec_id", "vector", F.lit(None).cast("long").alias("floor"))
-        return here.unionByName(asking.select("block", "query_block", F.lit(True).alias("asks"), "vec_id", "vector", "floor"))
+        # Rows only go where a query still asks for their block.
+        here = blocks.join(asking.select("block", "query_block").distinct(), "block")
+        here = here.select("block", "query_block", F.lit(False).alias("asks"), "row", "vec_id", "vector", F.lit(None).cast("long").alias("floor"))
+        return here.unionByName(asking.select("block", "query_block", F.lit(True).alias("asks"), "row", "vec_id", "vector", "floor"))
 
     by = ["block", "query_block"]
     asked_first = queries.select("*", F.lit(first).alias("block"), F.lit(None).cast("long").alias("floor"))
     start = freeze(_search(cells(ranked.where(F.col("block") == first), asked_first), by, length, k, turn, lead))
-    reached = start.groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("n")).where(F.col("n") == k)
-    asking = queries.join(reached.select(F.col("query_id").alias("vec_id"), "floor"), "vec_id", "left")
+    reached = start.groupBy("query_row").agg(F.min("score").alias("floor"), F.count("*").alias("n")).where(F.col("n") == k)
+    asking = queries.join(reached.select(F.col("query_row").alias("row"), "floor"), "row", "left")
     found = start
     if last > first:
         in_reach = F.col("floor").isNull() | (F.col("longest") * F.col("norm") * (1 + 1e-9) + 0.5 >= F.col("floor"))
         later = asking.select("*", F.explode(F.sequence(F.lit(first + 1), F.lit(last))).alias("block"))
         later = later.join(longest_in, "block").where(in_reach)
         found = start.unionByName(_search(cells(ranked.where(F.col("block") != first), later), by, length, k, turn, lead))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-    )
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def top_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:

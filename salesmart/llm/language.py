@@ -7,12 +7,12 @@ going to shorter ones until some are known.  The language with the best total wi
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from salesmart.llm.words import in_slices
 from salesmart.session import freeze
 from salesmart.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")  # letters with their marks, such as vowel signs
 UNKNOWN = "und"
 LONGEST = 5
 

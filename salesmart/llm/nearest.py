@@ -22,7 +22,8 @@ from salesmart.llm.vectors import best_of_row, matrix, prepared
 from salesmart.session import freeze
 from salesmart.sources.tables import read_table
 
-FOUND = "query_id long, vec_id long, score double"
+FOUND = "query_row long, query_id long, row long, vec_id long, score double"
+PAIR = ["query_row", "query_id", "row", "vec_id"]
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -67,18 +68,18 @@ def _hashed(rows: DataFrame, length: int, every: int, tables: int, probes: int,
             for i, axes in zip(np.flatnonzero(asks), near):
                 looks[i] = axes
             yield pa.RecordBatch.from_arrays(
-                [batch["vec_id"], batch["vector"], pa.array(list(filed), pa.list_(pa.int32())), pa.array(looks, pa.list_(pa.int32()))],
-                ["vec_id", "vector", "filed", "looks"],
+                [batch["row"], batch["vec_id"], batch["vector"], pa.array(list(filed), pa.list_(pa.int32())), pa.array(looks, pa.list_(pa.int32()))],
+                ["row", "vec_id", "vector", "filed", "looks"],
             )
 
     kind = rows.schema["vector"].dataType.simpleString()
-    return rows.mapInArrow(run, f"vec_id long, vector {kind}, filed array<int>, looks array<int>")
+    return rows.mapInArrow(run, f"row long, vec_id long, vector {kind}, filed array<int>, looks array<int>")
 
 
 def _compare(rows: DataFrame, queries: DataFrame, length: int, k: int, rows_per_block: int, queries_per_block: int) -> DataFrame:
     """The ``k`` best rows of each bucket and block for every query sent to that bucket.
 
-    ``rows`` and ``queries`` hold (bucket, vec_id, vector).  The number of
+    ``rows`` and ``queries`` hold (bucket, row, vec_id, vector).  The number of
     buckets is fixed by the hash tables, so the table of block counts is small.
     """
     here = rows.groupBy("bucket").agg(F.ceil(F.count("*") / rows_per_block).cast("int").alias("row_blocks"))
@@ -86,30 +87,30 @@ def _compare(rows: DataFrame, queries: DataFrame, length: int, k: int, rows_per_
     blocks = F.broadcast(here.join(asked, "bucket"))
 
     def spread(df: DataFrame, own: str, other: str, is_query: bool) -> DataFrame:
-        mine = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block")
+        mine = F.pmod(F.xxhash64("row"), F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block")
         every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        return df.join(blocks, "bucket").select("bucket", mine, every_other, F.lit(is_query).alias("asks"), "vec_id", "vector")
+        return df.join(blocks, "bucket").select("bucket", mine, every_other, F.lit(is_query).alias("asks"), "row", "vec_id", "vector")
 
     def best(cell: pa.Table) -> pa.Table:
         asks = cell["asks"].to_numpy()
-        ids, x = cell["vec_id"].to_numpy(), matrix(cell["vector"], length)
+        own, ids, x = cell["row"].to_numpy(), cell["vec_id"].to_numpy(), matrix(cell["vector"], length)
         x = x / np.abs(x).max(axis=1, keepdims=True)
-        q_ids, q, ids, x = ids[asks], x[asks], ids[~asks], x[~asks]
+        q_own, q_ids, q, own, ids, x = own[asks], ids[asks], x[asks], own[~asks], ids[~asks], x[~asks]
         q_norm, x_norm = np.sqrt((q * q).sum(axis=1)), np.sqrt((x * x).sum(axis=1))
         found = []
         for start in range(0, len(q), 256):
             part = slice(start, start + 256)
             rough = (q[part] @ x.T) / q_norm[part, None] / x_norm
-            rough[q_ids[part, None] == ids] = -np.inf
+            rough[q_own[part, None] == own] = -np.inf
             kth = -np.partition(-rough, min(k, len(x)) - 1, axis=1)[:, min(k, len(x)) - 1] if len(x) else np.zeros(len(rough))
             for i, row in enumerate(rough):
                 near = np.flatnonzero((row >= kth[i] - 1e-9) & (row > -np.inf))
                 # Summed row by row in one fixed order, so equal vectors get equal scores.
                 exact = (x[near] * q[start + i]).sum(axis=1) / (x_norm[near] * q_norm[start + i])
                 top = best_of_row(exact, ids[near], k)
-                found.append((np.full(len(top), q_ids[start + i]), ids[near][top], exact[top]))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.array([], t) for t in ("int64", "int64", "float64")]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+                found.append((np.full(len(top), q_own[start + i]), np.full(len(top), q_ids[start + i]), own[near][top], ids[near][top], exact[top]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.array([], t) for t in ("int64", "int64", "int64", "int64", "float64")]
+        return pa.table(dict(zip((*PAIR, "score"), columns)))
 
     cells = spread(rows, "row", "query", False).unionByName(spread(queries, "query", "row", True))
     return cells.groupBy("bucket", "row_block", "query_block").applyInArrow(best, FOUND)
@@ -130,23 +131,24 @@ def nearest_by_cosine(
     """The ``k`` rows nearest by cosine for every row whose id is divisible by ``every``.
 
     Returns (query_id, rank, vec_id, score), nearest first, equal scores by
-    smaller id; a query never finds its own id.  More ``tables`` and ``probes``
+    smaller id; a query never finds its own row.  More ``tables`` and ``probes``
     raise recall and cost.  Null, zero and non-finite vectors and rows without an
-    id take no part; repeated ids count once; an empty table gives an empty result.  Other columns are ignored.
+    id take no part, nor do vectors of another length than most have.  Every other row counts by
+    itself, also where ids repeat; an empty table gives an empty result.  Other columns are ignored.
     """
     rows, length = prepared(df, id_col, vector_col)
     hashed = _hashed(rows, length, every, tables, probes, seed)
-    filed = hashed.select(F.explode("filed").alias("bucket"), "vec_id", "vector")
-    looks = hashed.where(F.col("looks").isNotNull()).select(F.explode("looks").alias("bucket"), "vec_id", "vector")
-    found = freeze(_compare(filed, looks, length, k, rows_per_block, queries_per_block).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+    filed = hashed.select(F.explode("filed").alias("bucket"), "row", "vec_id", "vector")
+    looks = hashed.where(F.col("looks").isNotNull()).select(F.explode("looks").alias("bucket"), "row", "vec_id", "vector")
+    found = freeze(_compare(filed, looks, length, k, rows_per_block, queries_per_block).groupBy(*PAIR).agg(F.max("score").alias("score")))
 
-    enough = found.groupBy("query_id").count().where(F.col("count") >= k)
-    short = rows.where(F.col("vec_id") % every == 0).join(enough, F.col("vec_id") == F.col("query_id"), "left_anti")
+    enough = found.groupBy("query_row").count().where(F.col("count") >= k)
+    short = rows.where(F.col("vec_id") % every == 0).join(enough, F.col("row") == F.col("query_row"), "left_anti")
     if not short.isEmpty():
         whole = F.lit(0).alias("bucket")
         rest = _compare(rows.select(whole, "*"), short.select(whole, "*"), length, k, rows_per_block, queries_per_block)
-        found = found.unionByName(rest).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = found.unionByName(rest).groupBy(*PAIR).agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 from salesmart.llm.words import in_slices, mixed, word_hashes
 from salesmart.sources.tables import read_table
 
-SOURCE_BITS = 64  # more sources share bits, which only makes the rule stricter
+INDEXED = 64  # the most frequent sources, for which sequences without them are found by index
 
 
 class OpenSequences:
-    """Sequences with room, found by room left and compatibility."""
+    """Sequences with room, found by room left and compatibility.
+
+    Sources are numbers, the most frequent ones first.  No sequence ever holds source 0, so its
+    index has all rooms; rarer sources, which few sequences hold, are looked up there too.
+    """
 
     def __init__(self, capacity: int):
         self.at: list[dict[int, list[list]]] = [{} for _ in range(capacity + 1)]  # room -> source bitmap -> sequences
-        self.free_of = [[0] * (capacity + 1) for _ in range(SOURCE_BITS)]  # source bit -> room -> sequences without it
-        self.rooms = [0] * SOURCE_BITS  # source bit -> bitmap of rooms with such a sequence
+        self.free_of = [[0] * (capacity + 1) for _ in range(INDEXED)]  # source -> room -> sequences without it
+        self.rooms = [0] * INDEXED  # source -> bitmap of rooms with such a sequence
 
     def put(self, sequence: list) -> None:
         self._count(sequence, 1)
@@ -35,7 +39,7 @@ class OpenSequences:
 
     def _count(self, sequence: list, change: int) -> None:
         _, room, sources, _ = sequence
-        for bit in range(SOURCE_BITS):
+        for bit in range(INDEXED):
             if not sources >> bit & 1:
                 self.free_of[bit][room] += change
                 if self.free_of[bit][room] == (change > 0):
@@ -43,7 +47,7 @@ class OpenSequences:
 
     def take(self, size: int, source: int, group: int) -> list | None:
         """Remove and return the tightest compatible sequence: [number, room, sources, groups]."""
-        rooms = self.rooms[source] >> size << size
+        rooms = self.rooms[source if source < INDEXED else 0] >> size << size
         while rooms:
             room = (rooms & -rooms).bit_length() - 1
             for sources, sequences in self.at[room].items():
@@ -61,17 +65,19 @@ class OpenSequences:
 
 def pack_group(sizes: np.ndarray, sources: np.ndarray, groups: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each document; ``sizes`` are from 0 to ``capacity``, longest first."""
-    source_bits = pd.factorize(sources, use_na_sentinel=False)[0] % SOURCE_BITS
+    names, held = np.unique(pd.factorize(sources, use_na_sentinel=False)[0], return_inverse=True, return_counts=True)[1:]
+    # Sources of a single document cannot conflict: they are all 0 and need no bit.
+    numbers = np.where(held > 1, np.argsort(np.argsort(-held, kind="stable")) + 1, 0)[names]
     codes, counts = np.unique(groups, return_inverse=True, return_counts=True)[1:]
     repeated = np.cumsum(counts > 1) - 1  # bits only for groups that occur more than once here
     bits = [1 << int(repeated[c]) if counts[c] > 1 else 0 for c in codes]
     open_, number, offset, used = OpenSequences(capacity), np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64), 0
-    for i, (size, source, bit) in enumerate(zip(sizes.tolist(), source_bits.tolist(), bits)):
+    for i, (size, source, bit) in enumerate(zip(sizes.tolist(), numbers.tolist(), bits)):
         found = open_.take(size, source, bit)
         if found is None:
             found, used = [used, capacity, 0, 0], used + 1
         number[i], offset[i] = found[0], capacity - found[1]
-        open_.put([found[0], found[1] - size, found[2] | 1 << source, found[3] | bit])
+        open_.put([found[0], found[1] - size, found[2] | (1 << source if source else 0), found[3] | bit])
     return number, offset
 
 

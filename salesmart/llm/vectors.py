@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import freeze
+
 
 def usable(vector: Column, zero_ok: bool) -> Column:
     """True for a vector without null, NaN or infinite components (and, unless ``zero_ok``, not all zero)."""
@@ -16,17 +18,20 @@ def usable(vector: Column, zero_ok: bool) -> Column:
 
 
 def prepared(df: DataFrame, id_col: str, vector_col: str, zero_ok: bool = False) -> tuple[DataFrame, int]:
-    """``(vec_id, vector)`` of the rows that can be compared, and their common length.
+    """``(row, vec_id, vector)`` of the rows that can be compared, and their common length.
 
     Rows with a null id and vectors that are not ``usable`` take no part.
-    Vectors of different lengths cannot be compared; the longest length in the
-    table counts and other lengths take no part.  Of rows sharing an id, the one with
-    the greatest vector counts.  The length is 0 when no row is left.
+    Vectors of different lengths cannot be compared; the most frequent length in the
+    table counts (of equally frequent ones the greatest) and other lengths take no part.
+    ``row`` is a number of its own for every row, so rows sharing an id stay apart.
+    The length is 0 when no row is left.
     """
     rows = df.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
     rows = rows.where(F.col("vec_id").isNotNull() & usable(F.col("vector"), zero_ok))
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    return rows.where(F.size("vector") == length).groupBy("vec_id").agg(F.max("vector").alias("vector")), length
+    most = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    length = most["length"] if most else 0
+    # Stored, so that every later reading sees the same numbers.
+    return freeze(rows.where(F.size("vector") == length).select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector")), length
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, length: int) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 import pytest
 
 from salesmart.llm import jaccard, language, lines, packing, pieces, resampling, sharding, token_files
@@ -96,6 +97,22 @@ def test_packing_respects_room_and_conflicts(docs, empty):
     assert packing.pack(packing.measured(empty)).collect() == []
 
 
+@pytest.mark.parametrize("n_sources", [3, 200])
+def test_packing_takes_the_tightest_compatible_sequence(n_sources):
+    random = np.random.default_rng(1)
+    sizes = np.sort(random.integers(1, 60, 800))[::-1]
+    sources = np.where(random.random(800) < 0.3, 0, random.integers(0, n_sources, 800))
+    groups = random.integers(0, 500, 800)
+    numbers, offsets = packing.pack_group(sizes, sources.astype(str), groups, 100)
+    open_ = {}
+    for size, source, group, number, offset in zip(sizes, sources, groups, numbers, offsets):
+        fits = [used for used, held, copies in open_.values() if used + size <= 100 and source not in held and group not in copies]
+        used, held, copies = open_.get(number, (0, set(), set()))
+        assert (number in open_) == bool(fits) and offset == used == max(fits, default=0)
+        assert source not in held and group not in copies
+        open_[number] = (used + size, held | {source}, copies | {group})
+
+
 def test_shards_are_even_and_gapless(spark, docs, empty):
     rows = sharding.shard_documents(docs.unionByName(docs), shards=7, points=20).collect()
     slots = {}
@@ -114,12 +131,16 @@ def test_one_more_shard_moves_few_documents(spark):
 def test_language_backs_off_to_shorter_grams(spark, docs, empty):
     known = spark.createDataFrame([("the house and the garden",  "en"), ("das haus und der garten", "de")] * 5, "text string, lang string")
     langs, model = language.learn(known)
-    asked = spark.createDataFrame([(0, "gardens"), (1, "gärten und häuser"), (2, None), (3, "12 !"), (4, "漢字")], "doc_id long, text string")
+    asked = spark.createDataFrame([(0, "gardens"), (1, "gärten und häuser"), (2, None), (3, "12 ½ ② Ⅷ !"), (4, "漢字")], "doc_id long, text string")
     got = {r.doc_id: r for r in language.identify(asked, langs, model).collect()}
     assert [got[i].lang_pred for i in range(4)] == ["en", "de", "und", "und"] and got[4].lang_pred in langs
     assert all(0 <= r.score <= 1 for r in got.values()) and language.identify(empty, langs, model).collect() == []
 
 
+def test_words_keep_their_vowel_signs():
+    assert language.WORD.findall("हिन्दी में x²") == ["हिन्दी", "में", "x"]
+
+
 def test_languages_with_few_documents_are_learned(spark):
     letters = "abcdefghij"
     words = [f"th{letters[i // 100]}{letters[i // 10 % 10]}{letters[i % 10]}" for i in range(1000)]

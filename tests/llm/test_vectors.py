@@ -47,6 +47,15 @@ def test_inner_products_are_exact(spark, vectors):
     assert sorted(tuple(r) for r in got) == sorted(want)
 
 
+@pytest.mark.parametrize("search", [nearest.nearest_by_cosine, inner_products.top_inner_products])
+def test_rows_sharing_an_id_are_candidates_and_one_longer_vector_changes_nothing(spark, search):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.5]), (7, [1.0, 0.25]), (7, [0.0, 1.0]), (7, [0.0, 1.0]), (8, [2.0, 2.0, 2.0])]
+    got = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=4).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(0, 7), (0, 1), (0, 7), (0, 7)]
+    twice = search(spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>"), k=1)
+    assert [(r.query_id, r["rank"], r.vec_id) for r in twice.collect()] == [(0, 1, 0)] * 2
+
+
 @pytest.mark.parametrize("search", [nearest.nearest_by_cosine, inner_products.top_inner_products])
 def test_few_and_no_vectors(spark, search):
     kind = "vec_id long, embedding array<float>"

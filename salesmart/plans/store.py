@@ -234,6 +234,17 @@ def add_part(spark: SparkSession, table: str, part: str, folder: str, database:
     spark.sql(f"REFRESH TABLE {name}")
 
 
+def show_latest(spark: SparkSession, view: str, parts: str, key: str, batch: str, description: str, database: str | None = None) -> None:
+    """Show, as ``view``, each key's rows from the last batch in the table ``parts`` that has this key."""
+    (_, shown), (_, stored) = _qualified(spark, view, database), _qualified(spark, parts, database)
+    columns = ", ".join(f"`{c}`" for c in spark.table(stored).columns if c not in (batch, PART))
+    comment = description.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {shown} COMMENT '{comment}' AS SELECT {columns} FROM {stored} "
+        f"LEFT SEMI JOIN (SELECT `{key}`, max(`{batch}`) AS `{batch}` FROM {stored} GROUP BY `{key}`) USING (`{key}`, `{batch}`)"
+    )
+
+
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
     return _exists(spark, _qualified(spark, table, database)[0], table)
 

@@ -9,11 +9,20 @@ import pandas as pd
 import pyarrow as pa
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, since words as Python objects take many times their text's size."""
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in batches of at most ``rows`` rows and ``size`` bytes (or one row).
+
+    Words and sets as Python objects take many times the size of their column.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        parts = [batch]
+        while parts:
+            part = parts.pop()
+            if part.num_rows > 1 and (part.num_rows > rows or part.nbytes > size):
+                half = part.num_rows // 2
+                parts += [part.slice(half), part.slice(0, half)]
+            elif part.num_rows:
+                yield part
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

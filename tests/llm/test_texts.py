@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,14 +142,34 @@ def test_words_keep_their_vowel_signs():
     assert language.WORD.findall("हिन्दी में x²") == ["हिन्दी", "में", "x"]
 
 
+def test_word_evidence_equals_counting_by_hand(spark):
+    rows = [("the theme then the", "en"), ("das dash thema", "de"), ("été the", "fr")]
+    langs, model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    tables = [{lang: Counter() for lang in langs} for _ in range(language.LONGEST + 1)]
+    parts = lambda word, size: [word] if not size else [m[i : i + size] for m in [f"<{word}>" if size > 1 else word] for i in range(len(m) - size + 1)]
+    for text, lang in rows:
+        for size, table in enumerate(tables):
+            table[lang].update(part for word in text.split() for part in parts(word, size))
+    asked = ["the", "themes", "dashing", "é", "zz", "tété", "漢"]
+    for word, score, share in zip(asked, *language.word_evidence(asked, model)):
+        has = lambda part, size: any(part in tables[size][lang] for lang in langs)
+        size = next((s for s in (0, *range(language.LONGEST, 0, -1)) if any(has(p, s) for p in parts(word, s))), None)
+        whole = 0 if has(word, 0) else language.LONGEST
+        for lang, got, part in zip(langs, score, share):
+            kinds = len(set().union(*tables[size].values())) if size is not None else 0
+            log = [np.log((tables[size][lang][p] + 0.1) / (tables[size][lang].total() + 0.1 * (kinds + 1))) for p in parts(word, size) if has(p, size)] if size is not None else [0]
+            assert got == pytest.approx(np.mean(log)), (word, lang)
+            assert part == pytest.approx(np.mean([p in tables[whole][lang] for p in parts(word, whole)] or [0])), (word, lang)
+
+
 def test_languages_with_few_documents_are_learned(spark):
     letters = "abcdefghij"
     words = [f"th{letters[i // 100]}{letters[i // 10 % 10]}{letters[i % 10]}" for i in range(1000)]
     rows = [(i, " ".join(words[(i * 7 + k) % 1000] for k in range(50)), "en") for i in range(2000)] + [(i, "etxea thaaa", "eu") for i in range(2000, 2003)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert language.learn_from_documents(documents, labelled_rows=100)[0] == ["en", "eu"]
-    langs, (rows_of, *_) = language.learn(documents, entries=20)
-    assert langs == ["en", "eu"] and "etxea" in rows_of[0] and len(rows_of[0]) == 20
+    langs, (known, *_) = language.learn(documents, entries=20)
+    assert langs == ["en", "eu"] and language.hashed_parts(["etxea"])[0][0] in known[0] and len(known[0]) == 20
     nothing = language.learn_from_documents(documents.where("false"))
     assert {r.lang_pred for r in language.identify(documents.limit(2), *nothing).collect()} == {"und"}
 

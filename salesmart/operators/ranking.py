@@ -22,11 +22,13 @@ from salesmart.session import freeze
 def rank_descending(df: DataFrame, value: str, rank_col: str = "posicao", partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows of ``df`` with a strictly greater ``value``.
 
-    Rows with a null ``value`` are dropped.
+    Rows with a null ``value`` are dropped.  The others are stored once, since counting,
+    range bounds and the result all read them.
     """
     spark = df.sparkSession
+    df = freeze(df.where(F.col(value).isNotNull()))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     # The range bounds are sampled at run time; freezing keeps one partition
     # layout for both uses below, also when tasks are retried.
     ordered = freeze(counts.repartitionByRange(n, F.col(value).desc()).withColumn("_part", F.spark_partition_id()))

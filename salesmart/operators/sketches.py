@@ -109,23 +109,19 @@ def stratified_sample(sales: DataFrame, per: int = SAMPLE_PER, seed: int = 42, r
             ((k + half) / n).alias("_hi"),
         )
     )
-    tagged = rows.join(broadcast_if_small(sizes), on="produto", how="inner")
-    check = tagged.groupBy("produto").agg(
-        F.sum(F.when(F.col("_u") < F.col("_lo"), 1).otherwise(0)).alias("_below"),
-        F.sum(F.when((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")), 1).otherwise(0)).alias("_band"),
-    )
-    bounds = freeze(sizes.join(check, on="produto").select(
-        "produto",
-        "_k",
-        F.when((F.col("_below") <= F.col("_k")) & (F.col("_below") + F.col("_band") >= F.col("_k")), F.col("_lo")).otherwise(F.lit(-1.0)).alias("lo"),
-        F.when((F.col("_below") <= F.col("_k")) & (F.col("_below") + F.col("_band") >= F.col("_k")), F.col("_hi")).otherwise(F.lit(2.0)).alias("hi"),
-        F.when((F.col("_below") <= F.col("_k")) & (F.col("_below") + F.col("_band") >= F.col("_k")), F.col("_below")).otherwise(F.lit(0)).alias("below"),
-    ))
-    final = rows.join(broadcast_if_small(bounds), on="produto", how="inner")
-    taken = final.where(F.col("_u") < F.col("lo")).select(*SALES_COLUMNS)
-    band = final.where((F.col("_u") >= F.col("lo")) & (F.col("_u") < F.col("hi")))
+    # Few rows lie below the band's upper end; they are stored once for all steps that follow.
+    near = freeze(rows.join(broadcast_if_small(sizes), on="produto", how="inner").where(F.col("_u") < F.col("_hi")))
+    counts = near.groupBy("produto").agg(F.count_if(F.col("_u") < F.col("_lo")).alias("_below"), F.count(F.lit(1)).alias("_near"))
+    inside = (F.col("_below") <= F.col("_k")) & (F.col("_near") >= F.col("_k"))
+    bounds = freeze(sizes.join(counts, on="produto", how="left").select("produto", "_k", "_below", F.coalesce(inside, F.lit(False)).alias("_inside")))
+    held = near.drop("_k").join(broadcast_if_small(bounds.where("_inside").drop("_inside")), on="produto", how="inner")
+    taken = held.where(F.col("_u") < F.col("_lo")).select(*SALES_COLUMNS)
+    band = held.where(F.col("_u") >= F.col("_lo")).drop("_lo", "_hi")
+    missed = bounds.where("not _inside").select("produto", "_k", F.lit(0).cast("long").alias("_below"))
+    if not missed.isEmpty():
+        band = band.unionByName(rows.join(broadcast_if_small(missed), on="produto", how="inner"))
     order = Window.partitionBy("produto").orderBy("_u", *[F.col(c) for c in row_key])
-    ranked = band.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= F.col("_k") - F.col("below"))
+    ranked = band.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= F.col("_k") - F.col("_below"))
     return taken.unionByName(ranked.select(*SALES_COLUMNS))
 
 

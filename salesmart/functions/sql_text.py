@@ -39,6 +39,30 @@ def without_semicolons(sql: str) -> str:
     return re.sub(_COMMENTS + "|;", lambda found: "" if found[0] == ";" else found[0], sql)
 
 
+_NOT_IN = _COMMENTS + r"|(?i:(\bNOT\s+IN\s*)\((?=\s*(?:SELECT|WITH)\b))|([()])"
+
+
+def not_in_distinct(sql: str) -> str:
+    """The text with every ``NOT IN (SELECT ..)`` comparing to each distinct row of its subquery once.
+
+    The answer is the same.  Spark sends the rows of such a subquery through the driver to all
+    executors, so those repeated in a large table must not be among them.
+    """
+    wrapped: list[bool] = []  # for each open parenthesis
+
+    def token(found: re.Match) -> str:
+        if found[2]:
+            wrapped.append(True)
+            return f"{found[2]}(SELECT DISTINCT * FROM ("
+        if found[3] == "(":
+            wrapped.append(False)
+        elif found[3] == ")" and wrapped and wrapped.pop():
+            return "))"
+        return found[0]
+
+    return re.sub(_NOT_IN, token, sql)
+
+
 def sql_verdict(text: Column) -> Column:
     cleaned = clean_sql(text)
     outside_quotes = F.regexp_replace(cleaned, _LITERAL, "")

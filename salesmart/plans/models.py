@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.sql_text import sql_verdict, without_semicolons
+from salesmart.functions.sql_text import not_in_distinct, sql_verdict, without_semicolons
 
 
 class RefusedSQL(ValueError):
@@ -22,6 +23,10 @@ def check_sql(spark: SparkSession, sql: str) -> str:
     return without_semicolons(sql)
 
 
+def _rows(spark: SparkSession, query: str) -> DataFrame:
+    return spark.sql(f"SELECT * FROM (\n{query}\n) AS model")
+
+
 def sql_model(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of ``sql`` with each DataFrame of ``tables`` visible under its name.
 
@@ -38,7 +43,9 @@ def sql_model(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) ->
     spark.conf.set("spark.sql.runSQLOnFiles", "false")
     spark.conf.set("spark.sql.variable.substitute", "false")
     try:
-        return spark.sql(f"SELECT * FROM (\n{query}\n) AS model")
+        return _rows(spark, not_in_distinct(query))
+    except AnalysisException:  # a subquery may hold what has no distinct rows, such as maps; any other error comes again
+        return _rows(spark, query)
     finally:
         for k, v in saved.items():
             if v is None:

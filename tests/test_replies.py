@@ -99,6 +99,29 @@ def test_sql_model_refuses_commands_and_runs_queries(spark, small):
     assert n == t.sales(spark, small).count()
 
 
+NOT_IN_CASES = [
+    ("SELECT id FROM a WHERE id NOT IN (SELECT id FROM b WHERE id IS NOT NULL) ORDER BY (id)", [3]),
+    ("SELECT id FROM a WHERE id not in\n( WITH c AS (SELECT id FROM b LIMIT 0) SELECT id FROM c -- ) NOT IN (SELECT\n)", [None, 1, 3]),
+    ("SELECT id FROM a WHERE id NOT IN (SELECT id FROM b)", []),
+    ("SELECT id FROM a WHERE id NOT IN (SELECT id FROM b WHERE b.id = a.id)", [None, 3]),
+    ("SELECT id FROM a WHERE id NOT IN (1, 2) AND ') NOT IN (SELECT' <> ''", [3]),
+    ("SELECT id FROM a WHERE map(1, id) IS NOT NULL AND (id, 1) NOT IN (SELECT id, 1 FROM b WHERE id > 1)", [1, 3]),
+]
+
+
+@pytest.mark.parametrize("sql,want", NOT_IN_CASES)
+def test_not_in_keeps_its_answer(spark, sql, want):
+    tables = {"a": spark.createDataFrame([(1,), (3,), (None,)], "id long"), "b": spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long")}
+    assert sorted((r.id for r in sql_model(spark, sql, tables).collect()), key=lambda v: (v is not None, v)) == want
+
+
+def test_not_in_broadcasts_each_value_once(spark, capsys):
+    tables = {"a": spark.range(3), "b": spark.range(1000).selectExpr("nullif(id % 2, 5) AS id")}
+    sql_model(spark, "SELECT id FROM a WHERE id NOT IN (SELECT id FROM b)", tables).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan[plan.index("BroadcastExchange"):]
+
+
 def test_prompts_hold_request_schema_and_rules(spark, small):
     got = {r.request_id: r.prompt for r in jobs.build_prompts(spark, small).collect()}
     reqs = {r.request_id: r.requisito for r in t.requests(spark, small).collect()}

@@ -71,6 +71,8 @@ def frequent_products(sales: DataFrame, report_share: float = 0.0075, tracked: i
 SAMPLE_PER = 100
 # Half-width, in standard deviations, of the band of draws that is ranked.
 BAND_SIGMAS = 8.0
+# Products with more than one in LARGE_SHARE of all rows; there are fewer than that.
+LARGE_SHARE = 10_000
 
 
 def uniform_draw(seed: int, *key: Column) -> Column:
@@ -104,13 +106,19 @@ def stratified_sample(sales: DataFrame, per: int = SAMPLE_PER, seed: int = 42, r
     sizes = freeze(
         rows.groupBy("produto").agg(F.count(F.lit(1)).alias("_n")).select(
             "produto",
+            "_n",
             k.alias("_k"),
             ((k - half) / n).alias("_lo"),
             ((k + half) / n).alias("_hi"),
         )
     )
+    # Most rows of large products are dropped where they are read, so none fills a task of the join that follows.
+    total = sizes.agg(F.sum("_n")).scalar()
+    large = sizes.where(n * LARGE_SHARE > total).select("produto", F.col("_hi").alias("_most"))
+    sizes = sizes.drop("_n")
+    low = rows.join(F.broadcast(large), on="produto", how="left").where("_most is null or _u < _most").drop("_most")
     # Few rows lie below the band's upper end; they are stored once for all steps that follow.
-    near = freeze(rows.join(broadcast_if_small(sizes), on="produto", how="inner").where(F.col("_u") < F.col("_hi")))
+    near = freeze(low.join(broadcast_if_small(sizes), on="produto", how="inner").where(F.col("_u") < F.col("_hi")))
     counts = near.groupBy("produto").agg(F.count_if(F.col("_u") < F.col("_lo")).alias("_below"), F.count(F.lit(1)).alias("_near"))
     inside = (F.col("_below") <= F.col("_k")) & (F.col("_near") >= F.col("_k"))
     bounds = freeze(sizes.join(counts, on="produto", how="left").select("produto", "_k", "_below", F.coalesce(inside, F.lit(False)).alias("_inside")))

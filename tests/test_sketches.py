@@ -82,3 +82,15 @@ def test_stratified_sample_falls_back_when_the_band_misses(spark, monkeypatch):
                                "id long, data date, produto string, quantidade long, preco_unitario decimal(18,2), arquivo string, recebido_em timestamp")
     got = collections.Counter(r.produto for r in sketches.stratified_sample(df, seed=1).collect())
     assert got == {"hot": math.ceil(1666 / 100), "cold": math.ceil(834 / 100)}
+
+
+def test_stratified_sample_drops_rows_of_large_products_before_the_join(spark, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(sketches, "freeze", lambda df, keep=sketches.freeze: (df.explain(), plans.append(capsys.readouterr().out), keep(df))[-1])
+    monkeypatch.setattr(sketches, "broadcast_if_small", lambda small: small.hint("merge"))
+    df = spark.range(3000).selectExpr(
+        "id", "null AS data", "if(id % 3 = 0, concat('p', id), 'hot') AS produto", "1L AS quantidade", "null AS preco_unitario", "'f' AS arquivo", "null AS recebido_em")
+    got = collections.Counter(r.produto == "hot" for r in sketches.stratified_sample(df, seed=1, row_key=["id"]).collect())
+    assert got == {True: 20, False: 1000}
+    joined = next(p for p in plans if "SortMergeJoin" in p)
+    assert "BroadcastHashJoin" in joined[joined.index("SortMergeJoin"):]

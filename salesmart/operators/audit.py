@@ -38,10 +38,20 @@ def refunds_by_product(sales: DataFrame) -> DataFrame:
     )
 
 
+def in_even_parts(sales: DataFrame) -> DataFrame:
+    """The sales columns, dealt over parts of about the session's advisory partition size.
+
+    Grouping whole rows combines next to nothing, so a task holds nearly every row it reads; a
+    part bounds that, however large the file behind it.  Copies of a row spread over all parts.
+    """
+    numbered = sales.select(*SALES_COLUMNS, F.monotonically_increasing_id().alias("_row"))
+    return numbered.hint("rebalance", F.col("_row")).drop("_row")
+
+
 def exact_duplicate_sales(sales: DataFrame) -> DataFrame:
     """Rows stored two or more times with all seven columns identical (nulls equal)."""
     return (
-        sales.groupBy(*SALES_COLUMNS)
+        in_even_parts(sales).groupBy(*SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copias"))
         .where(F.col("copias") >= 2)
     )
@@ -49,14 +59,14 @@ def exact_duplicate_sales(sales: DataFrame) -> DataFrame:
 
 def revenue_without_repeats(sales: DataFrame) -> DataFrame:
     """Revenue per product counting each fully identical row once."""
-    distinct_rows = sales.where(F.col("produto").isNotNull()).select(*SALES_COLUMNS).distinct()
+    distinct_rows = in_even_parts(sales.where(F.col("produto").isNotNull())).distinct()
     return distinct_rows.groupBy("produto").agg(F.sum(line_revenue()).alias("receita_total"))
 
 
 def id_collisions(sales: DataFrame) -> DataFrame:
     """Ids carried by two or more distinct rows: distinct versions and all rows."""
     versions = (
-        sales.where(F.col("id").isNotNull())
+        in_even_parts(sales.where(F.col("id").isNotNull()))
         .groupBy(*SALES_COLUMNS)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )

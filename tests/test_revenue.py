@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators import audit, calendar, ranking, revenue
@@ -169,3 +170,22 @@ def test_attainment_rank_orders_ratios_exactly(spark):
     frac = {p: Fraction(Decimal(r)) / Fraction(Decimal(m)) for p, r, m in pairs}
     want = {p: 1 + sum(1 for q in frac if frac[q] > frac[p]) for p in frac}
     assert got == want, (got, want, exact)
+
+
+def test_whole_rows_are_grouped_in_even_parts(spark):
+    """One task reads all rows, half of them copies of one; no task may group them all."""
+    key = F.greatest(F.col("id") - 10_000, F.lit(0))
+    day = F.lit("2026-01-01")
+    rows = spark.range(0, 20_000, 1, 1).select(
+        key.alias("id"), day.cast("date").alias("data"), F.lit("p").alias("produto"), F.lit(1).cast("long").alias("quantidade"),
+        F.lit(2).cast("decimal(18,2)").alias("preco_unitario"), F.lit("f.csv").alias("arquivo"), day.cast("timestamp").alias("recebido_em"))
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # else parts as small as these become one
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        parts = audit.in_even_parts(rows).groupBy(F.spark_partition_id()).count().collect()
+        copies = audit.exact_duplicate_sales(rows).select("id", "copias").collect()
+    finally:
+        spark.conf.set(joined, before)
+    assert sum(p["count"] for p in parts) == 20_000 and max(p["count"] for p in parts) < 5_000
+    assert [tuple(r) for r in copies] == [(0, 10_001)]

@@ -31,6 +31,7 @@ BREAK = b"\xff"  # stands for each of them; no UTF-8 text holds this byte
 TO_BREAK = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 BASE = 0x9E3779B97F4A7C15
 SLICE_BYTES = 1 << 20  # text handled at once
+FOUND = ["lang", "phrase", "words", "f"]
 HELD = 1 << 20  # fingerprints a task gathers before it sends their counts
 
 
@@ -103,26 +104,41 @@ def _frequent(docs: DataFrame, sizes: tuple[int, ...], min_count: int, shorter)
     return freeze(docs.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"))
 
 
-def located(runs: Runs, wanted: np.ndarray, longest: int) -> list[tuple[str, str, int, int]]:
-    """(lang, phrase, words, occurrences) of the runs whose fingerprints are ``wanted``, and of all words under an empty phrase."""
-    words = np.bincount(runs.doc[runs.starts(1)], minlength=len(runs.langs))
-    rows = [(lang, "", 0, int(n)) for lang, n in zip(runs.langs, words)]
+def _first_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key occurs first, and for every key the number of its distinct key."""
+    own = pa.array(keys).dictionary_encode().indices.to_numpy()  # numbered as they appear
+    newest = np.maximum.accumulate(own)
+    return np.flatnonzero(np.diff(newest, prepend=-1)), own
+
+
+def located_phrases(runs: Runs, wanted: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, words, f) of the runs whose fingerprints are ``wanted``, and of all words under an empty phrase."""
+
+    def rows(doc, phrase, n, counts):
+        return pa.RecordBatch.from_arrays([langs.take(pa.array(doc)), phrase.cast(pa.string()), pa.array(np.full(len(doc), n, np.int32)), pa.array(counts.astype(np.int64))], FOUND)
+
+    langs, words = pa.array(runs.langs, pa.string()), pa.array(runs.words, pa.binary())
+    every = np.arange(len(runs.langs))
+    yield rows(every, pa.array([b""] * len(every), pa.binary()), 0, np.bincount(runs.doc[runs.starts(1)], minlength=len(every)))
     for n in range(1, longest + 1):
         at = runs.starts(n)
         keys = runs.fingerprints(at, n)
         held = may_hold(wanted, keys)
         at, keys = at[held], keys[held]
         while len(at):
-            _, first, own = np.unique(keys, return_index=True, return_inverse=True)
+            first, own = _first_places(keys)
             pointer = at[first]
             same = runs.salt[runs.doc[at]] == runs.salt[runs.doc[pointer[own]]]
             for k in range(n):
                 same &= runs.code[at + k] == runs.code[pointer[own] + k]
-            for start, count in zip(pointer.tolist(), np.bincount(own[same], minlength=len(pointer)).tolist()):
-                phrase = b" ".join([runs.words[c] for c in runs.code[start : start + n]])
-                rows.append((runs.langs[runs.doc[start]], phrase.decode(), n, count))
+            phrase = pc.binary_join_element_wise(*[words.take(pa.array(runs.code[pointer + k])) for k in range(n)], b" ")
+            yield rows(runs.doc[pointer], phrase, n, np.bincount(own[same], minlength=len(pointer)))
             at, keys = at[~same], keys[~same]  # other phrases under the same fingerprint
-    return rows
+
+
+def located(runs: Runs, wanted: np.ndarray, longest: int) -> list[tuple[str, str, int, int]]:
+    """The rows of :func:`located_phrases` as tuples."""
+    return [tuple(row.values()) for batch in located_phrases(runs, wanted, longest) for row in batch.to_pylist()]
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10) -> DataFrame:
@@ -139,8 +155,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, min_count: int = 10) -> Dat
 
     def run(batches):
         for batch in _slices(batches):
-            rows = zip(*located(Runs(batch), wanted.value, longest))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.string(), pa.string(), pa.int32(), pa.int64()))], ["lang", "phrase", "words", "f"])
+            yield from located_phrases(Runs(batch), wanted.value, longest)
 
     counts = docs.mapInArrow(run, "lang string, phrase string, words int, f long").groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
     return freeze(counts.where((F.col("f") >= min_count) | (F.col("words") == 0)))

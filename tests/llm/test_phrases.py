@@ -53,6 +53,15 @@ def test_phrases_under_one_fingerprint_are_counted_apart(spark, monkeypatch):
                                    ("en", "a b", 2, 2), ("en", "b a", 2, 1), ("en", "b c", 2, 1), ("en", "c d", 2, 1), ("de", "a b", 2, 1)])
 
 
+def test_phrases_leave_as_columns_not_row_by_row():
+    import pyarrow as pa
+
+    runs = phrases.Runs(pa.RecordBatch.from_pydict({"lang": ["pt", None], "text": ["São Paulo, são paulo São Paulo", None]}))
+    found = list(phrases.located_phrases(runs, np.full(1 << 16, 255, np.uint8), 2))
+    assert all(isinstance(batch, pa.RecordBatch) for batch in found) and len(found) == 3
+    assert sorted(zip(*found[2].to_pydict().values())) == [("pt", "paulo são", 2, 1), ("pt", "são paulo", 2, 3)]
+
+
 def test_empty_table_has_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
 

@@ -15,7 +15,8 @@ CHUNK_BITS = 1 << 19
 def bitmap_of(hashes: DataFrame) -> Broadcast:
     """Bitmap of the only column of ``hashes`` (well-mixed 64-bit numbers), sent to all tasks.
 
-    It has 16 to 32 bits for every hash, within fixed bounds.  Tasks build it in chunks.
+    It has 16 to 32 bits for every hash, within fixed bounds.  Tasks build it in chunks, and one
+    job brings them all back; fetched partition by partition, each would need a job of its own.
     """
     keys = hashes.toDF("key")
     bits = min(MOST_BITS, max(CHUNK_BITS, 1 << (16 * keys.count()).bit_length()))
@@ -28,7 +29,7 @@ def bitmap_of(hashes: DataFrame) -> Broadcast:
         return pa.table({"chunk": [int(slot[0]) // CHUNK_BITS], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
     bitmap = np.zeros((bits // CHUNK_BITS, CHUNK_BITS // 8), np.uint8)
-    for chunk, marks in slots.groupBy(F.expr(f"slot div {CHUNK_BITS}")).applyInArrow(mark, "chunk long, marks binary").toLocalIterator():
+    for chunk, marks in slots.groupBy(F.expr(f"slot div {CHUNK_BITS}")).applyInArrow(mark, "chunk long, marks binary").collect():
         bitmap[chunk] = np.frombuffer(marks, np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
 
